@@ -46,7 +46,8 @@ class SeriesLayout:
     keys: columns naming one series. order: timestamp column giving the row order (ties are
     not allowed). block_rows: rows per block, or None for one partition per series.
     bucket_seconds: time bucket used only to number rows. halo: rows of history each block
-    must see; operators raise it to the longest lag they take.
+    must see; operators raise it to the longest lag they take. order_span: width of a numbering
+    bucket when the order column is a number (a sequence number) rather than a time.
     """
 
     keys: tuple[str, ...] = ("venue", "symbol")
@@ -54,6 +55,7 @@ class SeriesLayout:
     block_rows: int | None = 1 << 16
     bucket_seconds: int = 86_400
     halo: int = 0
+    order_span: int = 1 << 16
 
     def with_keys(self, keys: Sequence[str]) -> "SeriesLayout":
         return replace(self, keys=tuple(keys))
@@ -104,7 +106,10 @@ class SeriesLayout:
         return out.withColumn(OWN, F.col(BLK) == F.col("_home")).drop("_home")
 
     def _number_rows(self, df: DataFrame) -> DataFrame:
-        bucket = F.floor(ts_micros(self.order) / F.lit(self.bucket_seconds * 1_000_000)).cast("bigint")
+        if dict(df.dtypes)[self.order].startswith("timestamp"):
+            bucket = F.floor(ts_micros(self.order) / F.lit(self.bucket_seconds * 1_000_000)).cast("bigint")
+        else:
+            bucket = F.floor(F.col(self.order) / F.lit(self.order_span)).cast("bigint")
         with_tb = df.withColumn(TB, bucket)
         local = with_tb.withColumn(
             "_lrn", F.row_number().over(Window.partitionBy(*self.keys, TB).orderBy(self.order))
