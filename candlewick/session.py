@@ -41,3 +41,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not value:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     return value.rstrip("/")
+
+
+def output_root(spark: SparkSession) -> str:
+    """Shared folder for files a job writes as part of its result (exports, staged tables).
+
+    ``spark.checkpoint.dir`` when the cluster names one, else the session's warehouse folder,
+    which on a cluster is shared storage as well.
+    """
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    if not value:
+        value = spark.conf.get("spark.sql.warehouse.dir")
+    if value.startswith("file:"):
+        value = value[len("file:"):]
+    return value.rstrip("/")
