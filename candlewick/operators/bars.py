@@ -13,10 +13,11 @@ BAR_COLUMNS = ["open", "high", "low", "close", "volume", "trade_count"]
 CLEAN_COLUMNS = ["venue", "symbol", "ts", *BAR_COLUMNS, "seq", "received_at"]
 
 
-def keyed_deliveries(raw: DataFrame) -> DataFrame:
+def keyed_deliveries(raw: DataFrame, extra=()) -> DataFrame:
     """Raw feed rows with canonical ``symbol`` and a ``ts`` bar time (kept if already present)."""
     ts = F.col("ts") if "ts" in raw.columns else epoch_to_ts("epoch_s")
     return raw.select(
+        *extra,
         "venue",
         canonical_symbol("symbol").alias("symbol"),
         ts.alias("ts"),
@@ -26,17 +27,19 @@ def keyed_deliveries(raw: DataFrame) -> DataFrame:
     )
 
 
-def resolve_deliveries(rows: DataFrame) -> DataFrame:
+def resolve_deliveries(rows: DataFrame, extra_keys=()) -> DataFrame:
     """One row per (venue, symbol, ts): the delivery received last, ties to the higher seq.
 
     A struct ``max`` picks the winner in one hash aggregate with map-side partial aggregation,
     so redeliveries collapse before the shuffle and no sort is needed. Rows equal in
     ``(received_at, seq)`` are copies of one delivery, so the remaining struct fields never
-    decide. The keys are fine-grained, so a hot symbol spreads over many tasks.
+    decide. The keys are fine-grained, so a hot symbol spreads over many tasks. extra_keys
+    resolve separately per value of those columns as well (one winner per batch, say).
     """
     latest = F.max(F.struct("received_at", "seq", *BAR_COLUMNS)).alias("w")
-    picked = rows.groupBy("venue", "symbol", "ts").agg(latest)
+    picked = rows.groupBy(*extra_keys, "venue", "symbol", "ts").agg(latest)
     return picked.select(
+        *extra_keys,
         "venue",
         "symbol",
         "ts",
@@ -44,7 +47,7 @@ def resolve_deliveries(rows: DataFrame) -> DataFrame:
         nan_to_null("w.close").alias("close"),
         F.col("w.seq").alias("seq"),
         F.col("w.received_at").alias("received_at"),
-    ).select(*CLEAN_COLUMNS)
+    ).select(*extra_keys, *CLEAN_COLUMNS)
 
 
 def normalize_bar_feed(raw: DataFrame) -> DataFrame:
