@@ -334,3 +334,9 @@ WINDOW f AS (PARTITION BY venue, symbol ORDER BY ts ROWS BETWEEN {FAST - 1} PREC
 CROSSOVER_TARGET_SQL = f"""
 SELECT venue, symbol, ts, target FROM ({crossover_curve_sql(REPORT_FAST, REPORT_SLOW)})
 """
+
+STREAM_BUY_HOLD_EQUITY_SQL = f"""
+SELECT venue, symbol, min(ts) AS first_ts, max(ts) AS last_ts,
+       {INITIAL_CASH} * arg_max(close, ts) / arg_min(close, ts) AS equity
+FROM ({VALID_BARS_SQL}) GROUP BY venue, symbol
+"""
