@@ -182,7 +182,7 @@ class SeriesLayout:
         for name, *_ in specs:
             df = df.withColumn(f"_loc_{name}", local[name])
         summary = df.filter(own).groupBy(*self.keys, BLK).agg(
-            *[_agg(kind, c).alias(f"_tot_{name}") for name, kind, c, _ in specs]
+            *[_block_total(kind, c).alias(f"_tot_{name}") for name, kind, c, _ in specs]
         )
         prior = Window.partitionBy(*self.keys).orderBy(BLK).rowsBetween(_UNBOUNDED, -1)
         carries = summary.select(
@@ -206,6 +206,17 @@ def _agg(kind: str, c: Column) -> Column:
     raise ValueError(f"unknown running aggregate {kind!r}")
 
 
+def _block_total(kind: str, c: Column) -> Column:
+    """A block's contribution to a running aggregate, as a plain (unordered) aggregate.
+
+    ``last`` must follow row order, which a group-by does not keep, so it takes the value at
+    the highest row position among non-null values.
+    """
+    if kind == "last":
+        return F.max_by(c, F.when(c.isNotNull(), F.col(RN)))
+    return _agg(kind, c)
+
+
 def _combine(kind: str, carry: Column, local: Column) -> Column:
     if kind == "sum":
         return F.when(carry.isNull() & local.isNull(), None).otherwise(F.coalesce(carry, F.lit(0)) + F.coalesce(local, F.lit(0)))
