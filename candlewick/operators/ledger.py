@@ -38,10 +38,9 @@ DEFAULT_LAYOUT = SeriesLayout(keys=BOOK_KEYS, order=BOOK_ORDER)
 
 
 def _layout(layout: SeriesLayout | None, keys: Sequence[str] | None, order: str) -> SeriesLayout:
+    """The layout's blocking with the book keys (or ``keys``) and the book order."""
     lay = layout or DEFAULT_LAYOUT
-    if keys is not None:
-        lay = lay.with_keys(keys)
-    return lay.with_order(order)
+    return lay.with_keys(keys if keys is not None else BOOK_KEYS).with_order(order)
 
 
 def _num(v: float | Column) -> Column:

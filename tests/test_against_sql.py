@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from candlewick.functions.series import SeriesLayout
 from candlewick.plans import archives, books, ingest, prices, quality, sweep
 from tests.compare import assert_same_rows
 from tests.conftest import duck_over
@@ -63,3 +64,22 @@ def test_job_matches_sql(spark, data_root, name, folder):
     got = job(spark, d).toPandas()
     want = duck_over(d).sql(sql).df()
     assert_same_rows(got, want)
+
+
+# Blocks far smaller than a series, so running values cross many blocks and carries matter.
+SMALL_BLOCKS = SeriesLayout(block_rows=300, bucket_seconds=3600)
+
+LAYOUT_JOBS = [
+    "simple_returns", "log_returns", "buy_hold_curve", "cum_return_log", "crossover_target", "position_state",
+    "trade_signal", "backtest_targets", "turnover_fee_backtest", "portfolio_ledger", "cumulative_fees",
+    "trade_blotter", "ledger_vs_vectorised", "check_monotonic", "signal_feed_validation", "strategy_param_sweep",
+]
+
+
+@pytest.mark.parametrize("name", LAYOUT_JOBS)
+def test_small_blocks_match_sql(spark, data_root, name):
+    job, sql = PAIRS[name]
+    d = os.path.join(data_root, "sf0.01")
+    got = job(spark, d, layout=SMALL_BLOCKS).toPandas()
+    want = duck_over(d).sql(sql).df()
+    assert_same_rows(got, want)
