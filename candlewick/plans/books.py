@@ -293,3 +293,9 @@ FROM (
   JOIN ({FINAL_ONLY_BACKTEST_SQL}) v USING (strategy, venue, symbol)
 )
 """
+
+STREAM_SIGNAL_LEDGER_SQL = f"""
+SELECT strategy, venue, symbol, bar_ts, position, cash, size, equity FROM (
+  SELECT *, row_number() OVER (PARTITION BY strategy, venue, symbol ORDER BY bar_ts DESC) AS k FROM ({ledger_walk_sql(0.0)})
+) WHERE k = 1
+"""
