@@ -340,3 +340,69 @@ SELECT venue, symbol, min(ts) AS first_ts, max(ts) AS last_ts,
        {INITIAL_CASH} * arg_max(close, ts) / arg_min(close, ts) AS equity
 FROM ({VALID_BARS_SQL}) GROUP BY venue, symbol
 """
+
+
+def crossover_ledger_sql(fast: int, slow: int, fee: str, fee_join: str = "", initial_cash: float = INITIAL_CASH) -> str:
+    """Per series: trades, fees paid and final equity of the crossover filled at ``fee``.
+
+    ``fee`` is a SQL expression (a rate, or a column brought in by ``fee_join``). Equity is
+    walked as a product of per-bar factors over the curve's rows; fees follow from the equity
+    just after each fill.
+    """
+    return f"""
+WITH c AS (SELECT c.*, {fee} AS f FROM ({crossover_curve_sql(fast, slow, initial_cash)}) c {fee_join}),
+g AS (
+  SELECT *, {initial_cash} * product((1 + strategy_returns) * CASE WHEN signal = 1 THEN 1 / (1 + f)
+                                                                   WHEN signal = -1 THEN 1 - f ELSE 1 END)
+            OVER (PARTITION BY venue, symbol ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS eq
+  FROM c
+)
+SELECT venue, symbol, any_value(f) AS fee, count_if(signal <> 0) AS trades,
+       sum(CASE WHEN signal = 1 THEN eq * f WHEN signal = -1 THEN eq * f / (1 - f) ELSE 0 END) AS fees_paid,
+       arg_max(eq, ts) AS equity
+FROM g GROUP BY venue, symbol
+"""
+
+
+FEE_SENSITIVITY_SQL = " UNION ALL ".join(
+    f"SELECT venue, symbol, fee, trades, fees_paid, equity FROM ({crossover_ledger_sql(REPORT_FAST, REPORT_SLOW, repr(float(f)))})"
+    for f in (0.0, 0.0005, 0.001, 0.0025)
+)
+
+INSTRUMENT_FEE_BACKTEST_SQL = crossover_ledger_sql(
+    FAST, SLOW, "l.taker_fee",
+    """JOIN (SELECT venue, symbol, any_value(taker_fee) AS taker_fee FROM instruments GROUP BY venue, symbol
+             HAVING count(*) = 1 AND count(taker_fee) = 1) l USING (venue, symbol)""",
+)
+
+BACKTEST_CROSS_CHECK_SQL = f"""
+SELECT venue, symbol, vectorised, ledger,
+       coalesce(NOT isnan(ledger) AND NOT isnan(vectorised) AND abs(ledger - vectorised) <= 1e-8 + 1e-5 * abs(vectorised), false) AS agree
+FROM (
+  SELECT v.venue, v.symbol, v.equity AS vectorised, l.equity AS ledger
+  FROM ({SMA_CROSSOVER_FINAL_EQUITY_SQL}) v JOIN ({crossover_ledger_sql(FAST, SLOW, '0.0')}) l USING (venue, symbol)
+)
+"""
+
+BUY_HOLD_CROSS_CHECK_SQL = f"""
+SELECT venue, symbol, by_product, by_log, by_total,
+       coalesce(abs(by_log - by_product) <= 1e-8 + 1e-5 * abs(by_product)
+                AND abs(by_total - by_product) <= 1e-8 + 1e-5 * abs(by_product), false) AS agree
+FROM (
+  SELECT p.venue, p.symbol, p.cum_return AS by_product, l.cum_return AS by_log, t.total_return AS by_total
+  FROM ({BUY_HOLD_FINAL_EQUITY_SQL}) p
+  JOIN (SELECT venue, symbol, arg_max(cum_return, ts) AS cum_return FROM ({CUM_RETURN_LOG_SQL}) GROUP BY venue, symbol) l
+    USING (venue, symbol)
+  JOIN ({TOTAL_RETURN_SQL}) t USING (venue, symbol)
+)
+"""
+
+DAILY_EQUITY_SNAPSHOT_SQL = f"""
+WITH c AS ({crossover_curve_sql(REPORT_FAST, REPORT_SLOW)}),
+h AS ({BUY_HOLD_CURVE_SQL})
+SELECT c.venue, c.symbol, CAST(c.ts AS DATE) AS day, max(c.ts) AS last_ts,
+       arg_max(c.equity, c.ts) AS strategy_equity, arg_max(h.equity, c.ts) AS hold_equity,
+       CAST(arg_max(c.target, c.ts) AS INTEGER) AS long
+FROM c JOIN h USING (venue, symbol, ts)
+GROUP BY c.venue, c.symbol, CAST(c.ts AS DATE)
+"""

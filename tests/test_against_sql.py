@@ -25,6 +25,11 @@ PAIRS = {
     "buy_hold_final_equity": (prices.buy_hold_final_equity, prices.BUY_HOLD_FINAL_EQUITY_SQL),
     "rolling_mean": (prices.rolling_mean, prices.ROLLING_MEAN_SQL),
     "crossover_target": (prices.crossover_target, prices.CROSSOVER_TARGET_SQL),
+    "fee_sensitivity": (prices.fee_sensitivity, prices.FEE_SENSITIVITY_SQL),
+    "instrument_fee_backtest": (prices.instrument_fee_backtest, prices.INSTRUMENT_FEE_BACKTEST_SQL),
+    "backtest_cross_check": (prices.backtest_cross_check, prices.BACKTEST_CROSS_CHECK_SQL),
+    "buy_hold_cross_check": (prices.buy_hold_cross_check, prices.BUY_HOLD_CROSS_CHECK_SQL),
+    "daily_equity_snapshot": (prices.daily_equity_snapshot, prices.DAILY_EQUITY_SNAPSHOT_SQL),
     "position_state": (books.position_state, books.POSITION_STATE_SQL),
     "trade_signal": (books.trade_signal, books.TRADE_SIGNAL_SQL),
     "strategy_returns": (books.strategy_returns, books.STRATEGY_RETURNS_SQL),
@@ -73,6 +78,7 @@ LAYOUT_JOBS = [
     "simple_returns", "log_returns", "buy_hold_curve", "cum_return_log", "crossover_target", "position_state",
     "trade_signal", "backtest_targets", "turnover_fee_backtest", "portfolio_ledger", "cumulative_fees",
     "trade_blotter", "ledger_vs_vectorised", "check_monotonic", "signal_feed_validation", "strategy_param_sweep",
+    "fee_sensitivity", "daily_equity_snapshot",
 ]
 
 
