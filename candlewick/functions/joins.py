@@ -1,24 +1,20 @@
-"""Joins of large per-row data with small lookup tables."""
+"""Joins of large per-row data with per-series lookup tables.
+
+No broadcast hint is given. Spark broadcasts the lookup side when the optimizer's size estimate
+is under ``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution decides again with the
+measured size once the lookup side has been computed; when it does not broadcast, it splits a
+skewed partition of the large side instead (``spark.sql.adaptive.skewJoin.enabled``). That
+size check costs no extra job, where counting the lookup side first would re-run everything it
+is derived from.
+"""
 
 from __future__ import annotations
 
 from typing import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Lookup tables up to this many rows are broadcast to every task. Above it the join falls
-# back to a shuffle join, where adaptive execution splits skewed partitions.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
-def join_lookup(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner",
-                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join ``small`` onto ``big``, broadcasting it only after checking its row count.
 
-    A broadcast join keeps ``big`` where it is, so a layout partitioned for ordered series work
-    is not re-shuffled by series key.
-    """
-    if small.count() <= max_rows:
-        return big.join(F.broadcast(small), list(keys), how)
+def join_lookup(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join a lookup table onto ``big`` on same-named key columns, keeping ``big``'s keys."""
     return big.join(small, list(keys), how)
