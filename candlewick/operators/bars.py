@@ -13,6 +13,15 @@ BAR_COLUMNS = ["open", "high", "low", "close", "volume", "trade_count"]
 CLEAN_COLUMNS = ["venue", "symbol", "ts", *BAR_COLUMNS, "seq", "received_at"]
 
 
+def select_prices(df: DataFrame, time: str = "Timestamp", price: str = "Close", keys=(), epoch: bool = True) -> DataFrame:
+    """Keep the series keys, the time and the price of a wide feed, as ``ts`` and ``close``.
+
+    With ``epoch`` the time column holds Unix seconds and becomes a UTC wall-clock ``ts``.
+    """
+    ts = epoch_to_ts(time) if epoch else F.col(time)
+    return df.select(*keys, ts.alias("ts"), nan_to_null(price).alias("close"))
+
+
 def keyed_deliveries(raw: DataFrame, extra=()) -> DataFrame:
     """Raw feed rows with canonical ``symbol`` and a ``ts`` bar time (kept if already present)."""
     ts = F.col("ts") if "ts" in raw.columns else epoch_to_ts("epoch_s")

@@ -19,6 +19,7 @@ T0 = dt.datetime(2024, 1, 1)
 
 
 def bars(spark, closes, venue="v1", symbol="AAA-USD", step_minutes=1):
+    """Made-up one-series bars for the test, one minute apart from T0."""
     rows = [(venue, symbol, T0 + dt.timedelta(minutes=i * step_minutes), float(c)) for i, c in enumerate(closes)]
     df = spark.createDataFrame(rows, "venue string, symbol string, ts timestamp_ntz, close double")
     return df
@@ -52,6 +53,7 @@ def test_crossover_h1_trimmed(spark):
 
 
 def book(spark, closes, signals, targets=None):
+    """A made-up strategy book for the test: prices with the orders and targets given."""
     targets = targets or [None] * len(closes)
     rows = [("s", "v1", "AAA-USD", T0 + dt.timedelta(minutes=i), float(c), s, None if t is None else float(t))
             for i, (c, s, t) in enumerate(zip(closes, signals, targets))]
@@ -107,6 +109,8 @@ def test_ledger_fee_matches_a_row_by_row_walk(spark):
 
 
 def _random_bars(spark, seed=3):
+    # Made-up random-walk prices for the test: one long series, a short one, one sharing a symbol
+    # with another venue, and a single-bar series; time gaps of one minute to 45 minutes.
     rng = random.Random(seed)
     rows = []
     for venue, symbol, n in [("v1", "AAA-USD", 400), ("v1", "BBB-USD", 37), ("v2", "AAA-USD", 150), ("v3", "CCC-USD", 1)]:

@@ -56,6 +56,7 @@ def test_checksums_are_sha256_of_stored_bytes(spark):
 
 
 def _prices(spark):
+    """Made-up prices for the test, including tiny, large and oddly named series."""
     t = dt.datetime(2024, 3, 1)
     rows = [(v, s, t + dt.timedelta(minutes=i), p)
             for v, s, n, p in [("v1", "AAA-USD", 50, 0.000123456789), ("v2", "BBB-USD", 7, 65000.5), ("v1", "B/C", 1, 1e-9)]
