@@ -36,6 +36,10 @@ from candlewick.functions.columns import col, ts_micros
 
 RN, BLK, OWN, TB = "_rn", "_blk", "_own", "_tb"
 
+# Inputs up to this many rows run with plain per-series windows: no series can then be larger
+# than what one task sorts comfortably, and the blocked form would only add stages.
+PLAIN_MAX_ROWS = 1 << 20
+
 _UNBOUNDED = Window.unboundedPreceding
 
 
@@ -196,6 +200,12 @@ class SeriesLayout:
         return df.drop(*[f"_loc_{n}" for n, *_ in specs], *[f"_car_{n}" for n, *_ in specs])
 
 
+def layout_for_rows(rows: int, base: SeriesLayout | None = None) -> SeriesLayout:
+    """``base`` (the blocked default) for large inputs, plain windows when ``rows`` is small."""
+    base = base or SeriesLayout()
+    return replace(base, block_rows=None) if rows <= PLAIN_MAX_ROWS else base
+
+
 def _agg(kind: str, c: Column) -> Column:
     if kind == "sum":
         return F.sum(c)

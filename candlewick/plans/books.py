@@ -14,7 +14,7 @@ from candlewick.functions.columns import within_tolerance
 from candlewick.functions.series import SeriesLayout
 from candlewick.operators import ledger as led
 from candlewick.plans.prices import INITIAL_CASH, VALID_BARS_SQL, valid_bars
-from candlewick.sources.tables import SIGNAL_FEED, read_table
+from candlewick.sources.tables import SIGNAL_FEED, layout_for_table, read_table
 
 BOOK = list(led.BOOK_KEYS)
 
@@ -35,14 +35,17 @@ def priced(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def position_state(spark: SparkSession, data_dir: str, layout: SeriesLayout | None = None) -> DataFrame:
+    layout = layout_for_table(spark, data_dir, SIGNAL_FEED, layout)
     return led.position_state(signals(spark, data_dir), layout)
 
 
 def trade_signal(spark: SparkSession, data_dir: str, layout: SeriesLayout | None = None) -> DataFrame:
+    layout = layout_for_table(spark, data_dir, SIGNAL_FEED, layout)
     return led.trade_signal(signals(spark, data_dir), layout)
 
 
 def strategy_returns(spark: SparkSession, data_dir: str, layout: SeriesLayout | None = None) -> DataFrame:
+    layout = layout_for_table(spark, data_dir, SIGNAL_FEED, layout)
     rows, lay = led.target_rows(priced(spark, data_dir), layout)
     return lay.settle(rows).select(*BOOK, "bar_ts", "close", "target", "returns_pct", "strategy_returns")
 
@@ -50,6 +53,7 @@ def strategy_returns(spark: SparkSession, data_dir: str, layout: SeriesLayout |
 def backtest_targets(spark: SparkSession, data_dir: str, initial_cash: float = INITIAL_CASH,
                      layout: SeriesLayout | None = None) -> DataFrame:
     """Vectorised equity curve of every book from its target column; no fee."""
+    layout = layout_for_table(spark, data_dir, SIGNAL_FEED, layout)
     rows, lay = led.target_rows(priced(spark, data_dir), layout)
     rows = led.compound(rows, lay, "strategy_returns", initial_cash)
     return lay.settle(rows).select(*BOOK, "bar_ts", "strategy_returns", "cum_return", "equity")
@@ -58,6 +62,7 @@ def backtest_targets(spark: SparkSession, data_dir: str, initial_cash: float = I
 def final_only_backtest(spark: SparkSession, data_dir: str, initial_cash: float = INITIAL_CASH,
                         layout: SeriesLayout | None = None) -> DataFrame:
     """Final return of every book as one product aggregate; the curve is never built."""
+    layout = layout_for_table(spark, data_dir, SIGNAL_FEED, layout)
     rows, lay = led.target_rows(priced(spark, data_dir), layout)
     growth = F.product(F.lit(1.0) + F.col("strategy_returns"))
     out = lay.settle(rows).groupBy(*BOOK).agg(F.count(F.lit(1)).alias("bars"), (growth - F.lit(1.0)).alias("total_return"))
@@ -67,6 +72,7 @@ def final_only_backtest(spark: SparkSession, data_dir: str, initial_cash: float
 def turnover_fee_backtest(spark: SparkSession, data_dir: str, fee: float = REPORT_FEE, initial_cash: float = INITIAL_CASH,
                           layout: SeriesLayout | None = None) -> DataFrame:
     """Vectorised curve net of a linear fee on turnover."""
+    layout = layout_for_table(spark, data_dir, SIGNAL_FEED, layout)
     rows, lay = led.target_rows(priced(spark, data_dir), layout)
     rows = rows.withColumn("net_return", F.col("strategy_returns") - F.col("turnover") * F.lit(float(fee)))
     rows = led.compound(rows, lay, "net_return", initial_cash)
@@ -75,24 +81,29 @@ def turnover_fee_backtest(spark: SparkSession, data_dir: str, fee: float = REPOR
 
 def portfolio_ledger(spark: SparkSession, data_dir: str, fee: float = 0.0, initial_cash: float = INITIAL_CASH,
                      layout: SeriesLayout | None = None) -> DataFrame:
+    layout = layout_for_table(spark, data_dir, SIGNAL_FEED, layout)
     return led.portfolio_ledger(priced(spark, data_dir), initial_cash, fee, layout)
 
 
 def _ledger(spark, data_dir, fee, layout, fees_to_date=False, slippage=0.0):
+    layout = layout_for_table(spark, data_dir, SIGNAL_FEED, layout)
     rows, lay = led.ledger_rows(priced(spark, data_dir), fee, INITIAL_CASH, slippage, layout, fees_to_date=fees_to_date)
     return lay.settle(rows)
 
 
 def trade_fees(spark: SparkSession, data_dir: str, fee: float = REPORT_FEE, layout: SeriesLayout | None = None) -> DataFrame:
+    layout = layout_for_table(spark, data_dir, SIGNAL_FEED, layout)
     return _ledger(spark, data_dir, fee, layout).select(*BOOK, "bar_ts", "trade", "fee", "equity")
 
 
 def cumulative_fees(spark: SparkSession, data_dir: str, fee: float = REPORT_FEE, layout: SeriesLayout | None = None) -> DataFrame:
+    layout = layout_for_table(spark, data_dir, SIGNAL_FEED, layout)
     return _ledger(spark, data_dir, fee, layout, fees_to_date=True).select(*BOOK, "bar_ts", "fee", "fees_to_date")
 
 
 def trade_blotter(spark: SparkSession, data_dir: str, fee: float = REPORT_FEE, layout: SeriesLayout | None = None) -> DataFrame:
     """Executed trades: side, fill price, units, notional, fee and the cash left after the fill."""
+    layout = layout_for_table(spark, data_dir, SIGNAL_FEED, layout)
     rows = _ledger(spark, data_dir, fee, layout).filter(F.col("trade") != 0)
     side = F.when(F.col("trade") == 1, F.lit("buy")).otherwise(F.lit("sell"))
     return rows.select(
@@ -115,11 +126,13 @@ def _summary(rows: DataFrame) -> DataFrame:
 
 def signal_backtest_summary(spark: SparkSession, data_dir: str, fee: float = REPORT_FEE,
                             layout: SeriesLayout | None = None) -> DataFrame:
+    layout = layout_for_table(spark, data_dir, SIGNAL_FEED, layout)
     return _summary(_ledger(spark, data_dir, fee, layout))
 
 
 def slippage_backtest(spark: SparkSession, data_dir: str, fee: float = REPORT_FEE, slippage: float = REPORT_SLIPPAGE,
                       layout: SeriesLayout | None = None) -> DataFrame:
+    layout = layout_for_table(spark, data_dir, SIGNAL_FEED, layout)
     rows = _ledger(spark, data_dir, fee, layout, slippage=slippage)
     return rows.groupBy(*BOOK).agg(
         F.count_if(F.col("trade") != 0).alias("fills"), F.max_by("equity", "bar_ts").alias("final_equity")
@@ -132,6 +145,7 @@ def ledger_vs_vectorised(spark: SparkSession, data_dir: str, layout: SeriesLayou
     Both are per-bar factors over the same priced rows, so both finals are product aggregates
     of one arranged pass: the ledger's from its position, the curve's from the previous target.
     """
+    layout = layout_for_table(spark, data_dir, SIGNAL_FEED, layout)
     rows, lay = led.ledger_rows(priced(spark, data_dir), 0.0, INITIAL_CASH, 0.0, layout)
     held = F.coalesce(lay.lag("target", 1).cast("double"), F.lit(0.0))
     rows = lay.settle(rows.withColumn("_vec_g", F.lit(1.0) + held * F.col("returns_pct")))

@@ -14,7 +14,7 @@ from candlewick.functions.series import SeriesLayout
 from candlewick.operators import bars as bar_ops
 from candlewick.operators import crossover as xo
 from candlewick.operators import returns as ret
-from candlewick.sources.tables import BAR_FEED, INSTRUMENTS, read_table
+from candlewick.sources.tables import BAR_FEED, INSTRUMENTS, layout_for_table, read_table
 
 KEYS = ["venue", "symbol"]
 
@@ -63,18 +63,22 @@ def check_price_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def simple_returns(spark: SparkSession, data_dir: str, layout: SeriesLayout | None = None) -> DataFrame:
+    layout = layout_for_table(spark, data_dir, BAR_FEED, layout)
     return ret.simple_returns(valid_bars(spark, data_dir), layout)
 
 
 def log_returns(spark: SparkSession, data_dir: str, layout: SeriesLayout | None = None) -> DataFrame:
+    layout = layout_for_table(spark, data_dir, BAR_FEED, layout)
     return ret.log_returns(valid_bars(spark, data_dir), layout)
 
 
 def buy_hold_curve(spark: SparkSession, data_dir: str, layout: SeriesLayout | None = None) -> DataFrame:
+    layout = layout_for_table(spark, data_dir, BAR_FEED, layout)
     return ret.buy_hold_curve(valid_bars(spark, data_dir), INITIAL_CASH, layout)
 
 
 def cum_return_log(spark: SparkSession, data_dir: str, layout: SeriesLayout | None = None) -> DataFrame:
+    layout = layout_for_table(spark, data_dir, BAR_FEED, layout)
     return ret.cum_return_log(valid_bars(spark, data_dir), layout)
 
 
@@ -83,24 +87,29 @@ def total_return(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def buy_hold_final_equity(spark: SparkSession, data_dir: str, layout: SeriesLayout | None = None) -> DataFrame:
+    layout = layout_for_table(spark, data_dir, BAR_FEED, layout)
     return ret.buy_hold_final_equity(valid_bars(spark, data_dir), INITIAL_CASH, layout)
 
 
 def buy_hold_cross_check(spark: SparkSession, data_dir: str, layout: SeriesLayout | None = None) -> DataFrame:
+    layout = layout_for_table(spark, data_dir, BAR_FEED, layout)
     return ret.buy_hold_cross_check(valid_bars(spark, data_dir), layout)
 
 
 def rolling_mean(spark: SparkSession, data_dir: str, layout: SeriesLayout | None = None) -> DataFrame:
+    layout = layout_for_table(spark, data_dir, BAR_FEED, layout)
     return xo.rolling_mean(valid_bars(spark, data_dir), FAST, SLOW, layout)
 
 
 def crossover_target(spark: SparkSession, data_dir: str, layout: SeriesLayout | None = None) -> DataFrame:
+    layout = layout_for_table(spark, data_dir, BAR_FEED, layout)
     return xo.crossover_target(valid_bars(spark, data_dir), REPORT_FAST, REPORT_SLOW, layout)
 
 
 def sma_crossover_backtest(spark: SparkSession, data_dir: str, fast: int = FAST, slow: int = SLOW, start=None,
                            initial_cash: float = INITIAL_CASH, layout: SeriesLayout | None = None) -> DataFrame:
     """Flagship: every series from prices to signals and the equity curve."""
+    layout = layout_for_table(spark, data_dir, BAR_FEED, layout)
     return xo.sma_crossover_backtest(valid_bars(spark, data_dir), fast, slow, start, initial_cash, layout)
 
 
@@ -109,6 +118,7 @@ def sma_crossover_final_equity(spark: SparkSession, data_dir: str, layout: Serie
 
     Computed as aggregates over the per-bar factors, so the curve is never materialised.
     """
+    layout = layout_for_table(spark, data_dir, BAR_FEED, layout)
     rows, lay = xo.crossover_rows(valid_bars(spark, data_dir), FAST, SLOW, None, layout)
     kept = lay.settle(rows.filter(F.col("_kept")))
     return kept.groupBy(*KEYS).agg(
@@ -120,6 +130,7 @@ def sma_crossover_final_equity(spark: SparkSession, data_dir: str, layout: Serie
 
 
 def sma_crossover_trades(spark: SparkSession, data_dir: str, layout: SeriesLayout | None = None) -> DataFrame:
+    layout = layout_for_table(spark, data_dir, BAR_FEED, layout)
     curve = sma_crossover_backtest(spark, data_dir, layout=layout)
     side = F.when(F.col("signal") == 1, F.lit("buy")).otherwise(F.lit("sell"))
     return curve.filter(F.col("signal") != 0).select(*KEYS, "ts", side.alias("side"), F.col("close").alias("price"), "equity")
@@ -127,6 +138,7 @@ def sma_crossover_trades(spark: SparkSession, data_dir: str, layout: SeriesLayou
 
 def backtest_cross_check(spark: SparkSession, data_dir: str, layout: SeriesLayout | None = None) -> DataFrame:
     """Final equity of the vectorised curve against the ledger's closed form, per series."""
+    layout = layout_for_table(spark, data_dir, BAR_FEED, layout)
     rows, lay = xo.crossover_rows(valid_bars(spark, data_dir), FAST, SLOW, None, layout)
     kept = lay.settle(rows.filter(F.col("_kept")))
     out = kept.groupBy(*KEYS).agg(
@@ -145,6 +157,7 @@ def series_fees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def instrument_fee_backtest(spark: SparkSession, data_dir: str, layout: SeriesLayout | None = None) -> DataFrame:
     """Crossover ledger of every series charged its listed taker fee."""
+    layout = layout_for_table(spark, data_dir, BAR_FEED, layout)
     rows, _ = xo.crossover_fee_curves(
         valid_bars(spark, data_dir), {"listed": F.col("fee")}, FAST, SLOW, None, INITIAL_CASH, layout,
         fee_table=series_fees(spark, data_dir),
@@ -163,6 +176,7 @@ SENSITIVITY_FEES = (0.0, 0.0005, 0.001, 0.0025)
 
 def fee_sensitivity(spark: SparkSession, data_dir: str, fees=SENSITIVITY_FEES, layout: SeriesLayout | None = None) -> DataFrame:
     """Final crossover equity per series at each fee rate; one window pass serves every rate."""
+    layout = layout_for_table(spark, data_dir, BAR_FEED, layout)
     named = {f"f{i}": f for i, f in enumerate(fees)}
     rows, _ = xo.crossover_fee_curves(valid_bars(spark, data_dir), named, REPORT_FAST, REPORT_SLOW, None, INITIAL_CASH, layout)
     per = rows.groupBy(*KEYS).agg(
@@ -182,6 +196,7 @@ def daily_equity_snapshot(spark: SparkSession, data_dir: str, layout: SeriesLayo
 
     Both curves are running products over the same arranged rows, so the series are sorted once.
     """
+    layout = layout_for_table(spark, data_dir, BAR_FEED, layout)
     rows, lay = xo.crossover_rows(valid_bars(spark, data_dir), REPORT_FAST, REPORT_SLOW, None, layout)
     rows = rows.withColumn("_gs", F.lit(1.0) + F.col("strategy_returns")).withColumn("_gh", F.lit(1.0) + F.col("returns_pct"))
     rows = lay.running(rows, [("_strat", "product", F.col("_gs")), ("_hold", "product", F.col("_gh"))])

@@ -18,3 +18,15 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Lazy Parquet scan; Catalyst pushes filters and column pruning into it."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def layout_for_table(spark: SparkSession, data_dir: str, name: str, layout=None):
+    """``layout`` if given, else the layout suited to the row count of table ``name``.
+
+    The count reads no columns, so for Parquet it comes from the file footers.
+    """
+    from candlewick.functions.series import layout_for_rows
+
+    if layout is not None:
+        return layout
+    return layout_for_rows(read_table(spark, data_dir, name).count())
