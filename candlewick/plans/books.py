@@ -35,16 +35,19 @@ def priced(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def position_state(spark: SparkSession, data_dir: str, layout: SeriesLayout | None = None) -> DataFrame:
+    """Held position after each signal row of every book; redundant and invalid orders change nothing."""
     layout = layout_for_table(spark, data_dir, SIGNAL_FEED, layout)
     return led.position_state(signals(spark, data_dir), layout)
 
 
 def trade_signal(spark: SparkSession, data_dir: str, layout: SeriesLayout | None = None) -> DataFrame:
+    """Orders implied by each book's targets: target minus the previous target (rows without a target dropped)."""
     layout = layout_for_table(spark, data_dir, SIGNAL_FEED, layout)
     return led.trade_signal(signals(spark, data_dir), layout)
 
 
 def strategy_returns(spark: SparkSession, data_dir: str, layout: SeriesLayout | None = None) -> DataFrame:
+    """Per priced signal row: the bar's return and what the previous row's target earned from it."""
     layout = layout_for_table(spark, data_dir, SIGNAL_FEED, layout)
     rows, lay = led.target_rows(priced(spark, data_dir), layout)
     return lay.settle(rows).select(*BOOK, "bar_ts", "close", "target", "returns_pct", "strategy_returns")
@@ -81,6 +84,7 @@ def turnover_fee_backtest(spark: SparkSession, data_dir: str, fee: float = REPOR
 
 def portfolio_ledger(spark: SparkSession, data_dir: str, fee: float = 0.0, initial_cash: float = INITIAL_CASH,
                      layout: SeriesLayout | None = None) -> DataFrame:
+    """Cash, units, position, fee and equity after every priced row of every book (all-in/all-out fills)."""
     layout = layout_for_table(spark, data_dir, SIGNAL_FEED, layout)
     return led.portfolio_ledger(priced(spark, data_dir), initial_cash, fee, layout)
 
@@ -92,11 +96,13 @@ def _ledger(spark, data_dir, fee, layout, fees_to_date=False, slippage=0.0):
 
 
 def trade_fees(spark: SparkSession, data_dir: str, fee: float = REPORT_FEE, layout: SeriesLayout | None = None) -> DataFrame:
+    """Trade and fee of every priced row of every book at the report fee rate."""
     layout = layout_for_table(spark, data_dir, SIGNAL_FEED, layout)
     return _ledger(spark, data_dir, fee, layout).select(*BOOK, "bar_ts", "trade", "fee", "equity")
 
 
 def cumulative_fees(spark: SparkSession, data_dir: str, fee: float = REPORT_FEE, layout: SeriesLayout | None = None) -> DataFrame:
+    """Fee of every priced row and the running total of fees per book."""
     layout = layout_for_table(spark, data_dir, SIGNAL_FEED, layout)
     return _ledger(spark, data_dir, fee, layout, fees_to_date=True).select(*BOOK, "bar_ts", "fee", "fees_to_date")
 
@@ -126,12 +132,14 @@ def _summary(rows: DataFrame) -> DataFrame:
 
 def signal_backtest_summary(spark: SparkSession, data_dir: str, fee: float = REPORT_FEE,
                             layout: SeriesLayout | None = None) -> DataFrame:
+    """Per book: bars, buys, sells, fees paid and the final position and equity of the ledger."""
     layout = layout_for_table(spark, data_dir, SIGNAL_FEED, layout)
     return _summary(_ledger(spark, data_dir, fee, layout))
 
 
 def slippage_backtest(spark: SparkSession, data_dir: str, fee: float = REPORT_FEE, slippage: float = REPORT_SLIPPAGE,
                       layout: SeriesLayout | None = None) -> DataFrame:
+    """Per book: fills and final equity of the ledger with slippage on every fill besides the fee."""
     layout = layout_for_table(spark, data_dir, SIGNAL_FEED, layout)
     rows = _ledger(spark, data_dir, fee, layout, slippage=slippage)
     return rows.groupBy(*BOOK).agg(

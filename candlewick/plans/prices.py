@@ -36,6 +36,7 @@ def valid_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_bar_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean bars: one row per (venue, symbol, ts), the latest delivery winning (see operators.bars)."""
     return clean_bars(spark, data_dir)
 
 
@@ -45,6 +46,7 @@ def write_clean_bars(spark: SparkSession, data_dir: str, out_path: str) -> None:
 
 
 def slice_prices(spark: SparkSession, data_dir: str, start="2024-03-10", end="2024-03-20") -> DataFrame:
+    """Clean bars of every series cut to a range; a date-only end keeps that whole day."""
     clean = clean_bars(spark, data_dir).select(*KEYS, "ts", "close")
     return bar_ops.slice_prices(clean, start, end)
 
@@ -63,45 +65,54 @@ def check_price_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def simple_returns(spark: SparkSession, data_dir: str, layout: SeriesLayout | None = None) -> DataFrame:
+    """One-bar simple returns of every series; 0 on a series' first bar."""
     layout = layout_for_table(spark, data_dir, BAR_FEED, layout)
     return ret.simple_returns(valid_bars(spark, data_dir), layout)
 
 
 def log_returns(spark: SparkSession, data_dir: str, layout: SeriesLayout | None = None) -> DataFrame:
+    """One-bar log returns of every series; 0 on a series' first bar."""
     layout = layout_for_table(spark, data_dir, BAR_FEED, layout)
     return ret.log_returns(valid_bars(spark, data_dir), layout)
 
 
 def buy_hold_curve(spark: SparkSession, data_dir: str, layout: SeriesLayout | None = None) -> DataFrame:
+    """Buy-and-hold return and equity of every series, compounded bar by bar from the opening cash."""
     layout = layout_for_table(spark, data_dir, BAR_FEED, layout)
     return ret.buy_hold_curve(valid_bars(spark, data_dir), INITIAL_CASH, layout)
 
 
 def cum_return_log(spark: SparkSession, data_dir: str, layout: SeriesLayout | None = None) -> DataFrame:
+    """Running log return of every series and the compounded curve it implies."""
     layout = layout_for_table(spark, data_dir, BAR_FEED, layout)
     return ret.cum_return_log(valid_bars(spark, data_dir), layout)
 
 
 def total_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final buy-and-hold return of every series as one aggregate, without the curve."""
     return ret.total_return(valid_bars(spark, data_dir), KEYS)
 
 
 def buy_hold_final_equity(spark: SparkSession, data_dir: str, layout: SeriesLayout | None = None) -> DataFrame:
+    """Last point of every series' buy-and-hold curve."""
     layout = layout_for_table(spark, data_dir, BAR_FEED, layout)
     return ret.buy_hold_final_equity(valid_bars(spark, data_dir), INITIAL_CASH, layout)
 
 
 def buy_hold_cross_check(spark: SparkSession, data_dir: str, layout: SeriesLayout | None = None) -> DataFrame:
+    """Final buy-and-hold return by running product, by log sum and by last over first close, compared."""
     layout = layout_for_table(spark, data_dir, BAR_FEED, layout)
     return ret.buy_hold_cross_check(valid_bars(spark, data_dir), layout)
 
 
 def rolling_mean(spark: SparkSession, data_dir: str, layout: SeriesLayout | None = None) -> DataFrame:
+    """Trailing means of close over the fast and slow widths, NULL until a series has that many bars."""
     layout = layout_for_table(spark, data_dir, BAR_FEED, layout)
     return xo.rolling_mean(valid_bars(spark, data_dir), FAST, SLOW, layout)
 
 
 def crossover_target(spark: SparkSession, data_dir: str, layout: SeriesLayout | None = None) -> DataFrame:
+    """Wanted position per bar: 1 when the fast mean was above the slow mean on the previous bar."""
     layout = layout_for_table(spark, data_dir, BAR_FEED, layout)
     return xo.crossover_target(valid_bars(spark, data_dir), REPORT_FAST, REPORT_SLOW, layout)
 
@@ -130,6 +141,7 @@ def sma_crossover_final_equity(spark: SparkSession, data_dir: str, layout: Serie
 
 
 def sma_crossover_trades(spark: SparkSession, data_dir: str, layout: SeriesLayout | None = None) -> DataFrame:
+    """Every buy and sell order of the flagship backtest, with its price and the equity at that bar."""
     layout = layout_for_table(spark, data_dir, BAR_FEED, layout)
     curve = sma_crossover_backtest(spark, data_dir, layout=layout)
     side = F.when(F.col("signal") == 1, F.lit("buy")).otherwise(F.lit("sell"))

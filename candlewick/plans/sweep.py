@@ -34,6 +34,7 @@ def invalid_reason() -> Column:
 
 
 def invalid_param_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parameter sets that cannot run, with the first reason: fee, cash, window or strategy."""
     params = read_table(spark, data_dir, STRATEGY_PARAMS)
     return params.select("param_id", invalid_reason().alias("reason")).filter(F.col("reason").isNotNull())
 
