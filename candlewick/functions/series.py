@@ -18,8 +18,8 @@ core. :class:`SeriesLayout` cuts every series into blocks of consecutive rows in
    block, so tiny) is joined back on ``(keys, _blk)``, which is how the big side is already
    partitioned, so only the summaries move.
 
-``block_rows=None`` selects the plain one-window-per-series form, used by tests as the
-reference and fine when no series is large.
+``block_rows=None`` selects the plain one-window-per-series form: exact for any input, and
+the faster choice when no series is large (see :func:`layout_for_rows`).
 
 Helper columns all start with ``_`` and are removed by :meth:`SeriesLayout.settle`.
 """

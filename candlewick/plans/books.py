@@ -165,7 +165,7 @@ def ledger_vs_vectorised(spark: SparkSession, data_dir: str, layout: SeriesLayou
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect). The ledger is stated as a recursive walk over each book's rows,
+# SQL statements of the results (DuckDB dialect). The ledger is stated as a recursive walk over each book's rows,
 # the way a simulator steps through it, so the closed form above is checked by another method.
 
 DISTINCT_SIGNALS_SQL = """

@@ -225,7 +225,7 @@ def daily_equity_snapshot(spark: SparkSession, data_dir: str, layout: SeriesLayo
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect, over views named after the tables). Tests run it beside the
+# SQL statements of the results (DuckDB dialect, over views named after the tables). Tests run it beside the
 # Spark jobs above; it states each result directly with sliding windows and row_number.
 
 CLEAN_BARS_SQL = """

@@ -93,7 +93,7 @@ def best_params_per_series(spark: SparkSession, data_dir: str, layout: SeriesLay
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect). Trailing sums come from joining each row's running sum to the
+# SQL statements of the results (DuckDB dialect). Trailing sums come from joining each row's running sum to the
 # running sum ``width`` rows earlier, one copy of the bars per parameter set.
 
 INVALID_PARAM_SETS_SQL = """
