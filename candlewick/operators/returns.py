@@ -120,3 +120,14 @@ def buy_hold_cross_check(bars: DataFrame, layout: SeriesLayout | None = None, rt
 def equity_from_return(df: DataFrame, cum_return: str = "cum_return", initial_cash: float = 100.0, out: str = "equity") -> DataFrame:
     """Money value of a cumulative return: ``cash * (1 + cum_return)``."""
     return df.withColumn(out, F.lit(float(initial_cash)) * (F.lit(1.0) + F.col(cum_return)))
+
+
+def cum_return_product(df: DataFrame, ret: str = "returns_pct", layout: SeriesLayout | None = None, keys=None,
+                       order: str = "ts", out: str = "cum_return") -> DataFrame:
+    """Compounded curve of any per-row return column: running product of ``1 + ret``, minus 1.
+
+    All columns of ``df`` are kept; a NULL return leaves the curve where it was.
+    """
+    lay = _layout(layout, keys, order)
+    rows = lay.running(lay.arrange(df), [("_growth", "product", F.lit(1.0) + F.col(ret))])
+    return lay.settle(rows.withColumn(out, F.col("_growth") - F.lit(1.0)).drop("_growth"))

@@ -152,3 +152,14 @@ def test_empty_and_one_row_inputs(spark):
     assert xo.sma_crossover_backtest(empty, fast=2, slow=3).count() == 0
     one = xo.sma_crossover_backtest(bars(spark, [42.0]), fast=2, slow=3).collect()
     assert len(one) == 1 and one[0].equity == 100 and one[0].target == 0 and one[0].returns_pct == 0
+
+
+@pytest.mark.parametrize("layout", [PLAIN, BLOCKED], ids=["plain", "blocked"])
+def test_compounding_through_a_total_loss(spark, layout):
+    from candlewick.operators.returns import cum_return_product
+
+    # Made-up returns for the test: a gain, a total loss, then a gain that cannot restore anything.
+    rows = [("v1", "AAA-USD", T0 + dt.timedelta(minutes=i), r) for i, r in enumerate([0.5, -1.0, 0.2])]
+    df = spark.createDataFrame(rows, "venue string, symbol string, ts timestamp_ntz, returns_pct double")
+    out = cum_return_product(df, layout=layout).orderBy("ts").collect()
+    assert [round(r.cum_return, 12) for r in out] == [0.5, -1.0, -1.0]
