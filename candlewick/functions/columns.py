@@ -44,13 +44,20 @@ def epoch_to_ts(c: str | Column = "epoch_s") -> Column:
 
 def ts_to_epoch(c: str | Column = "ts") -> Column:
     """``timestamp_ntz`` back to Unix seconds as a double (inverse of :func:`epoch_to_ts`)."""
-    micros = F.timestamp_diff("MICROSECOND", F.expr(EPOCH_NTZ), col(c))
-    return micros.cast("double") / F.lit(1_000_000.0)
+    return ts_micros(c).cast("double") / F.lit(1_000_000.0)
 
 
 def ts_micros(c: str | Column = "ts") -> Column:
-    """Microseconds since the epoch of a ``timestamp_ntz``."""
-    return F.timestamp_diff("MICROSECOND", F.expr(EPOCH_NTZ), col(c))
+    """Microseconds since the epoch of a ``timestamp_ntz``, whatever the session time zone.
+
+    Built from the wall-clock date and time of day, so no conversion through a zoned timestamp
+    (which would shift rows by an hour across daylight-saving changes) takes place.
+    """
+    c = col(c)
+    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("bigint")
+    seconds = F.hour(c).cast("bigint") * F.lit(3600) + F.minute(c).cast("bigint") * F.lit(60)
+    fraction = (F.date_part(F.lit("SECOND"), c) * F.lit(1_000_000)).cast("bigint")
+    return days * F.lit(86_400_000_000) + seconds * F.lit(1_000_000) + fraction
 
 
 def to_ntz(value) -> Column:
