@@ -6,9 +6,10 @@ import lzma
 import os
 
 import pandas as pd
+import pytest
 
 from candlewick.sources import archives as arc
-from candlewick.sources import csv_export
+from candlewick.sources import csv_export, files
 
 # Made-up archive contents for the test: a clean xz day, a plain file with the alternative column
 # order and odd cells, a truncated xz stream, a file without a Close column, and bytes that are
@@ -93,3 +94,45 @@ def test_xz_parts_hold_whole_series_and_rewrite_in_place(spark, tmp_path):
             v, s, t, c = line.split(",")
             seen.setdefault((v, s), set()).add(f)
     assert all(len(files) == 1 for files in seen.values())
+
+
+def test_xz_export_reads_back_exactly_through_the_compressed_scan(spark, tmp_path):
+    folder = str(tmp_path / "xz")
+    prices = _prices(spark).union(spark.createDataFrame(
+        [("v3", "NUL-USD", dt.datetime(2024, 3, 1, 0, 0, 30), None)],
+        "venue string, symbol string, ts timestamp_ntz, close double"))
+    csv_export.write_csv_xz(prices, folder, parts=3).collect()
+    back = files.compressed_csv_scan(spark, folder, {"venue": "string", "symbol": "string",
+                                                     "Timestamp": "double", "Close": "double"},
+                                     glob="*.csv.xz").toPandas()
+    assert (back.groupby("path").line.apply(lambda s: sorted(s) == list(range(len(s))))).all()
+    want = prices.toPandas()
+    want["Timestamp"] = (want["ts"] - pd.Timestamp("1970-01-01")) / pd.Timedelta(seconds=1)
+    want = want.rename(columns={"close": "Close"})[["venue", "symbol", "Timestamp", "Close"]]
+    key = ["venue", "symbol", "Timestamp"]
+    got = back[["venue", "symbol", "Timestamp", "Close"]].sort_values(key).reset_index(drop=True)
+    assert got.equals(want.sort_values(key).reset_index(drop=True))
+    assert got.Close.isna().sum() == 1
+
+
+def test_compressed_scan_mixes_plain_and_xz_and_names_a_broken_file(spark, tmp_path):
+    good = tmp_path / "good"
+    good.mkdir()
+    (good / "a.csv.xz").write_bytes(lzma.compress(ALT.encode()))
+    (good / "b.csv").write_bytes(GOOD.encode())
+    cols = {"Timestamp": "double", "Close": "double"}
+    rows = files.compressed_csv_scan(spark, str(good), cols).orderBy("path", "line").collect()
+    # An empty cell is NULL; the text NaN stays a NaN, as a cast of that text gives.
+    nan = "nan"
+    assert [(os.path.basename(r.path), r.line, r.Timestamp, nan if r.Close != r.Close else r.Close) for r in rows] == [
+        ("a.csv.xz", 0, 1709251200.0, None), ("a.csv.xz", 1, 1709251230.0, 2.25),
+        ("b.csv", 0, 1709251200.0, 1.5), ("b.csv", 1, 1709251260.0, nan), ("b.csv", 2, 1709251260.0, nan),
+    ]
+    bad = tmp_path / "bad"
+    bad.mkdir()
+    data = lzma.compress(GOOD.encode())
+    (bad / "cut.csv.xz").write_bytes(data[: len(data) // 2])
+    with pytest.raises(Exception, match="cut.csv.xz"):
+        files.compressed_csv_scan(spark, str(bad), cols).collect()
+    with pytest.raises(Exception, match="lacks columns"):
+        files.compressed_csv_scan(spark, str(good), {"Timestamp": "double", "Missing": "double"}).collect()
