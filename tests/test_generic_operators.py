@@ -3,6 +3,8 @@
 import datetime as dt
 import hashlib
 
+import pytest
+
 from candlewick.operators import bars, checks
 from candlewick.sources import files
 
@@ -34,3 +36,17 @@ def test_reconcile_flags_missing_nan_and_far_values(spark):
     got = {r.k: r.agree for r in checks.reconcile(a, b, ["k"], "v").collect()}
     assert got == {1: True, 2: False, 3: False, 4: True, 5: False}
     assert not checks.all_agree(checks.reconcile(a, b, ["k"], "v"))
+
+
+def test_scale_conf_sizes_partitions_from_input():
+    from candlewick.session import PARTITION_BYTES, scale_conf
+
+    big = scale_conf(100 * (1 << 40), cores=8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * (1 << 40) // PARTITION_BYTES
+    assert big["spark.sql.shuffle.partitions"] == big["spark.sql.adaptive.coalescePartitions.initialPartitionNum"]
+    assert big["spark.sql.files.maxPartitionBytes"] == str(PARTITION_BYTES)
+    small = scale_conf(10 << 20, cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "24"
+    assert scale_conf(PARTITION_BYTES + 1, cores=1)["spark.sql.shuffle.partitions"] == "3"
+    with pytest.raises(ValueError):
+        scale_conf(1, cores=0)
