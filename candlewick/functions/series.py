@@ -16,7 +16,8 @@ core. :class:`SeriesLayout` cuts every series into blocks of consecutive rows in
 3. **Carries.** Running aggregates are computed inside the block over own rows. Each block is
    reduced to one summary row; an exclusive running aggregate over those summaries (one row per
    block, so tiny) is joined back on ``(keys, _blk)``, which is how the big side is already
-   partitioned, so only the summaries move.
+   partitioned, so only the summaries move. The summaries are read from the same block shuffle
+   output as the rows, so the source is not read twice.
 
 ``block_rows=None`` selects the plain one-window-per-series form: exact for any input, and
 the faster choice when no series is large (see :func:`layout_for_rows`).
@@ -185,10 +186,14 @@ class SeriesLayout:
             return df
         for name, *_ in specs:
             df = df.withColumn(f"_loc_{name}", local[name])
+        # Blocks are ordered by their last time (the same order as their number). Needing the
+        # time makes the summaries read the same columns as the rows, so Spark reuses the rows'
+        # block shuffle for them instead of reading the source and numbering it a second time.
         summary = df.filter(own).groupBy(*self.keys, BLK).agg(
-            *[_block_total(kind, c).alias(f"_tot_{name}") for name, kind, c, _ in specs]
+            F.max(self.order).alias("_end"),
+            *[_block_total(kind, c).alias(f"_tot_{name}") for name, kind, c, _ in specs],
         )
-        prior = Window.partitionBy(*self.keys).orderBy(BLK).rowsBetween(_UNBOUNDED, -1)
+        prior = Window.partitionBy(*self.keys).orderBy("_end", BLK).rowsBetween(_UNBOUNDED, -1)
         carries = summary.select(
             *self.keys,
             BLK,

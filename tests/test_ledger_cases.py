@@ -163,3 +163,24 @@ def test_compounding_through_a_total_loss(spark, layout):
     df = spark.createDataFrame(rows, "venue string, symbol string, ts timestamp_ntz, returns_pct double")
     out = cum_return_product(df, layout=layout).orderBy("ts").collect()
     assert [round(r.cum_return, 12) for r in out] == [0.5, -1.0, -1.0]
+
+
+def test_blocked_running_aggregates_shuffle_the_rows_once(spark, tmp_path):
+    path = str(tmp_path / "bars")
+    _random_bars(spark).write.parquet(path)
+    data = spark.read.parquet(path)
+    layout = SeriesLayout(block_rows=32, bucket_seconds=3600)
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        curve = xo.sma_crossover_backtest(data, fast=5, slow=20, layout=layout)
+        plan = curve._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
+    # The rows are shuffled into blocks once; the block summaries read that same shuffle output
+    # instead of numbering and shuffling the rows a second time.
+    lines = [line.strip(" :+-") for line in plan.split("\n")]
+    into_blocks = [line for line in lines if "hashpartitioning(" in line and "_blk" in line]
+    assert sum(line.startswith("Exchange") for line in into_blocks) == 1
+    assert sum(line.startswith("ReusedExchange") for line in into_blocks) == 1
+    assert plan.count("FileScan parquet") == 2
