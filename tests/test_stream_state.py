@@ -51,3 +51,83 @@ def test_crossings_match_a_direct_scan():
         got.extend((lo + k, side) for k, side in flips)
         history = history[-slow:]
     assert got == want
+
+
+def _fold_batches(spark, batches):
+    """Run merge_extremes over the batches as the stream does, re-deriving lost series from all rows so far."""
+    from pyspark.sql import functions as F
+
+    from candlewick.operators.bars import resolve_deliveries
+    from candlewick.streaming import feeds
+
+    schema = "venue string, symbol string, ts timestamp_ntz, open double, high double, low double, close double, " \
+             "volume double, trade_count bigint, seq bigint, received_at timestamp_ntz"
+    state = spark.createDataFrame([], feeds.STATE_SCHEMA)
+    seen, rescans = [], 0
+    for rows in batches:
+        seen.extend(rows)
+        batch = spark.createDataFrame(rows, schema)
+        merged = feeds.merge_extremes(state, resolve_deliveries(batch)).collect()
+        lost = [(r.venue, r.symbol) for r in merged if r.rescan]
+        rescans += len(lost)
+        kept = [(r.venue, r.symbol, r.first, r.last) for r in merged if not r.rescan and r.first is not None]
+        state = spark.createDataFrame(kept, feeds.STATE_SCHEMA)
+        if lost:
+            everything = resolve_deliveries(spark.createDataFrame(seen, schema))
+            lost_df = spark.createDataFrame(lost, "venue string, symbol string")
+            again = feeds.extremes_from_bars(everything.join(lost_df, ["venue", "symbol"], "left_semi"))
+            state = state.unionByName(again)
+    want = feeds.extremes_from_bars(resolve_deliveries(spark.createDataFrame(seen, schema)))
+    return state, want, rescans
+
+
+def test_merged_extremes_equal_a_full_resolution_batch_by_batch(spark):
+    import datetime as dt
+
+    # Made-up deliveries for the test: bars arrive in order of arrival time, some are revised,
+    # some revisions make the first or last bar invalid, one series never has a valid price,
+    # and an earlier bar arrives late.
+    t0, rx0 = dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 2)
+
+    def bar(sym, minute, close, seq, k):
+        return ("v1", sym, t0 + dt.timedelta(minutes=minute), 1.0, 1.0, 1.0, close, 1.0, 1, seq, rx0 + dt.timedelta(seconds=k))
+
+    batches = [
+        [bar("A", 5, 10.0, 1, 1), bar("A", 6, 11.0, 2, 2), bar("A", 7, 12.0, 3, 3), bar("B", 1, None, 4, 4),
+         bar("C", 3, 7.0, 5, 5), bar("C", 4, 8.0, 6, 6)],
+        # A: first bar revised to a new valid price, a later bar added. B: still no valid price.
+        [bar("A", 5, 10.5, 7, 10), bar("A", 9, 13.0, 8, 11), bar("B", 2, -1.0, 9, 12), bar("B", 2, -1.0, 9, 12)],
+        # A: first bar revised to NaN and nothing earlier arrives, so A's first bar is lost.
+        # C: an earlier bar arrives late, and the last bar is revised to 0 (lost, but C has no
+        # later bar in the batch either).
+        [bar("A", 5, float("nan"), 10, 20), bar("C", 1, 6.0, 11, 21), bar("C", 4, 0.0, 12, 22)],
+        # A: the last bar made invalid while a later bar arrives in the same batch. B: a valid price at last.
+        [bar("A", 9, None, 13, 30), bar("A", 11, 14.0, 14, 31), bar("B", 0, 3.0, 15, 32)],
+    ]
+    state, want, rescans = _fold_batches(spark, batches)
+    got = sorted(state.collect())
+    assert got == sorted(want.collect())
+    assert rescans == 2
+    by_symbol = {r.symbol: r for r in got}
+    assert by_symbol["A"].first.ts.minute == 6 and by_symbol["A"].last.close == 14.0
+    assert by_symbol["B"].first.close == 3.0 and by_symbol["C"].last.close == 7.0
+
+
+def test_merged_extremes_on_random_batches(spark):
+    import datetime as dt
+
+    # Made-up random deliveries for the test, revisions included, in arrival order.
+    rng = random.Random(3)
+    t0, rx0 = dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 2)
+    rows, k = [], 0
+    for _ in range(240):
+        k += 1
+        sym = rng.choice(["A", "B", "C", "D"])
+        minute = rng.randrange(40)
+        close = rng.choice([None, float("nan"), 0.0, -2.0] + [round(rng.uniform(1, 9), 3)] * 8)
+        rows.append(("v2", sym, t0 + dt.timedelta(minutes=minute), 1.0, 1.0, 1.0, close, 1.0, 1, k,
+                     rx0 + dt.timedelta(seconds=k)))
+    cuts = sorted(rng.sample(range(1, 240), 7))
+    batches = [rows[a:b] for a, b in zip([0, *cuts], [*cuts, 240])]
+    state, want, _ = _fold_batches(spark, batches)
+    assert sorted(state.collect()) == sorted(want.collect())
