@@ -22,50 +22,59 @@ def select_prices(df: DataFrame, time: str = "Timestamp", price: str = "Close",
     return df.select(*keys, ts.alias("ts"), nan_to_null(price).alias("close"))
 
 
-def keyed_deliveries(raw: DataFrame, extra=()) -> DataFrame:
-    """Raw feed rows with canonical ``symbol`` and a ``ts`` bar time (kept if already present)."""
+def keyed_deliveries(raw: DataFrame, extra=(), columns=BAR_COLUMNS) -> DataFrame:
+    """Raw feed rows with canonical ``symbol`` and a ``ts`` bar time (kept if already present).
+
+    columns: the bar value columns to carry; a job that needs only prices passes ``["close"]``
+    so the scan reads just those columns.
+    """
     ts = F.col("ts") if "ts" in raw.columns else epoch_to_ts("epoch_s")
     return raw.select(
         *extra,
         "venue",
         canonical_symbol("symbol").alias("symbol"),
         ts.alias("ts"),
-        *BAR_COLUMNS,
+        *columns,
         "seq",
         "received_at",
     )
 
 
-def resolve_deliveries(rows: DataFrame, extra_keys=()) -> DataFrame:
+def resolve_deliveries(rows: DataFrame, extra_keys=(), columns=None) -> DataFrame:
     """One row per (venue, symbol, ts): the delivery received last, ties to the higher seq.
 
     A struct ``max`` picks the winner in one hash aggregate with map-side partial aggregation,
     so redeliveries collapse before the shuffle and no sort is needed. Rows equal in
     ``(received_at, seq)`` are copies of one delivery, so the remaining struct fields never
-    decide. The keys are fine-grained, so a hot symbol spreads over many tasks. extra_keys
-    resolve separately per value of those columns as well (one winner per batch, say).
+    decide, and carrying fewer value columns picks the same winner. The keys are fine-grained,
+    so a hot symbol spreads over many tasks. extra_keys resolve separately per value of those
+    columns as well (one winner per batch, say). columns: the bar value columns to carry
+    (default: those of :data:`BAR_COLUMNS` present); only they are read from the source.
     """
-    latest = F.max(F.struct("received_at", "seq", *BAR_COLUMNS)).alias("w")
+    if columns is None:
+        columns = [c for c in BAR_COLUMNS if c in rows.columns]
+    columns = list(columns)
+    latest = F.max(F.struct("received_at", "seq", *columns)).alias("w")
     picked = rows.groupBy(*extra_keys, "venue", "symbol", "ts").agg(latest)
+    values = [nan_to_null(f"w.{c}").alias(c) if c == "close" else F.col(f"w.{c}").alias(c) for c in columns]
     return picked.select(
         *extra_keys,
         "venue",
         "symbol",
         "ts",
-        *[F.col(f"w.{c}").alias(c) for c in BAR_COLUMNS if c != "close"],
-        nan_to_null("w.close").alias("close"),
+        *values,
         F.col("w.seq").alias("seq"),
         F.col("w.received_at").alias("received_at"),
-    ).select(*extra_keys, *CLEAN_COLUMNS)
+    )
 
 
-def normalize_bar_feed(raw: DataFrame) -> DataFrame:
+def normalize_bar_feed(raw: DataFrame, columns=BAR_COLUMNS) -> DataFrame:
     """Clean bars: canonical symbol, bar time from epoch seconds, latest delivery wins.
 
     Nothing else is repaired; a NaN close becomes NULL. Running it on its own output
-    returns the same rows.
+    returns the same rows. columns: the bar value columns to keep (all by default).
     """
-    return resolve_deliveries(keyed_deliveries(raw))
+    return resolve_deliveries(keyed_deliveries(raw, columns=columns), columns=columns)
 
 
 def valid_bars(clean: DataFrame, price: str = "close") -> DataFrame:

@@ -30,9 +30,15 @@ def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return bar_ops.normalize_bar_feed(read_table(spark, data_dir, BAR_FEED))
 
 
+def clean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean bars carrying only the close: the same winners as :func:`clean_bars`, but the scan
+    reads just the series keys, bar time, close and delivery key columns."""
+    return bar_ops.normalize_bar_feed(read_table(spark, data_dir, BAR_FEED), columns=["close"])
+
+
 def valid_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean bars with a close above 0: the input of every return and backtest job."""
-    return bar_ops.valid_bars(clean_bars(spark, data_dir)).select(*KEYS, "ts", "close")
+    return bar_ops.valid_bars(clean_prices(spark, data_dir)).select(*KEYS, "ts", "close")
 
 
 def normalize_bar_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,14 +53,14 @@ def write_clean_bars(spark: SparkSession, data_dir: str, out_path: str) -> None:
 
 def slice_prices(spark: SparkSession, data_dir: str, start="2024-03-10", end="2024-03-20") -> DataFrame:
     """Clean bars of every series cut to a range; a date-only end keeps that whole day."""
-    clean = clean_bars(spark, data_dir).select(*KEYS, "ts", "close")
+    clean = clean_prices(spark, data_dir).select(*KEYS, "ts", "close")
     return bar_ops.slice_prices(clean, start, end)
 
 
 def check_price_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series, clean bars whose close is NULL, zero or negative; clean series are absent."""
     c = F.col("close")
-    counts = clean_bars(spark, data_dir).groupBy(*KEYS).agg(
+    counts = clean_prices(spark, data_dir).groupBy(*KEYS).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(c.isNull()).alias("null_close"),
         F.count_if(c == F.lit(0.0)).alias("zero_close"),

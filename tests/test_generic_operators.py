@@ -50,3 +50,16 @@ def test_scale_conf_sizes_partitions_from_input():
     assert scale_conf(PARTITION_BYTES + 1, cores=1)["spark.sql.shuffle.partitions"] == "3"
     with pytest.raises(ValueError):
         scale_conf(1, cores=0)
+
+
+def test_price_jobs_scan_only_the_columns_they_use(spark, data_root):
+    import os
+
+    from candlewick.plans import prices
+
+    plan = prices.valid_bars(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.split("\n") if "FileScan parquet" in line]
+    assert len(scans) == 1
+    read = scans[0].split("[", 1)[1].split("]", 1)[0]
+    names = {c.split("#")[0] for c in read.split(",")}
+    assert names == {"venue", "symbol", "epoch_s", "close", "seq", "received_at"}
