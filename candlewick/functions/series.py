@@ -161,10 +161,11 @@ class SeriesLayout:
                 raise ValueError(f"a {n}-row window needs a halo of at least {n}, layout has {self.halo}")
         run = "_run_sum"
         df = df.withColumn(run, self.local_running_sum(c))
+        sums = {}
         for name, n in windows.items():
             earlier = F.lag(F.col(run), n).over(self.window())
-            df = df.withColumn(name, F.when(F.col(RN) >= F.lit(n - 1), F.col(run) - F.coalesce(earlier, F.lit(0))))
-        return df.drop(run)
+            sums[name] = F.when(F.col(RN) >= F.lit(n - 1), F.col(run) - F.coalesce(earlier, F.lit(0)))
+        return df.withColumns(sums).drop(run)
 
     def running(self, df: DataFrame, specs: Iterable[tuple], inclusive: bool = True) -> DataFrame:
         """Add series-wide running aggregates.
