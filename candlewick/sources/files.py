@@ -58,8 +58,11 @@ def _split_files(names: list[str]):
                     text = _file_text(path, content)
                 except (lzma.LZMAError, EOFError, UnicodeDecodeError) as err:
                     raise ValueError(f"{path} is not a complete xz or UTF-8 text file: {err}") from err
-                cells = pd.read_csv(io.StringIO(text), dtype=str, keep_default_na=False, na_filter=False,
-                                    index_col=False, skip_blank_lines=True)
+                try:
+                    cells = pd.read_csv(io.StringIO(text), dtype=str, keep_default_na=False, na_filter=False,
+                                        index_col=False, skip_blank_lines=True)
+                except (pd.errors.ParserError, pd.errors.EmptyDataError) as err:
+                    raise ValueError(f"{path} is not a headered CSV file: {err}") from err
                 missing = [c for c in names if c not in cells.columns]
                 if missing:
                     raise ValueError(f"{path} lacks columns {missing}")
@@ -78,8 +81,8 @@ def compressed_csv_scan(spark: SparkSession, path: str, columns: dict[str, str],
     header name. Files are spread over tasks by size, so many files decode in parallel and none
     passes through the driver; a single file is capped at 2 GiB by the binary source. Every
     cell is read as text and cast afterwards, as in :func:`csv_scan`; an empty cell becomes
-    NULL. Adds ``path`` and ``line`` (0-based data line in the file). A truncated or non-text
-    file, or one missing a wanted column, fails the job with the file's name.
+    NULL. Adds ``path`` and ``line`` (0-based data line in the file). A truncated, non-text or
+    malformed file, or one missing a wanted column, fails the job with the file's name.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     if glob:

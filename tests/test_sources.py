@@ -134,5 +134,10 @@ def test_compressed_scan_mixes_plain_and_xz_and_names_a_broken_file(spark, tmp_p
     (bad / "cut.csv.xz").write_bytes(data[: len(data) // 2])
     with pytest.raises(Exception, match="cut.csv.xz"):
         files.compressed_csv_scan(spark, str(bad), cols).collect()
+    ragged = tmp_path / "ragged"
+    ragged.mkdir()
+    (ragged / "extra.csv").write_bytes(b"Timestamp,Close\n1709251200.0,1.5\n1709251260.0,1.5,9,9\n")
+    with pytest.raises(Exception, match="extra.csv"):
+        files.compressed_csv_scan(spark, str(ragged), cols).collect()
     with pytest.raises(Exception, match="lacks columns"):
         files.compressed_csv_scan(spark, str(good), {"Timestamp": "double", "Missing": "double"}).collect()
