@@ -131,3 +131,28 @@ def test_merged_extremes_on_random_batches(spark):
     batches = [rows[a:b] for a, b in zip([0, *cuts], [*cuts, 240])]
     state, want, _ = _fold_batches(spark, batches)
     assert sorted(state.collect()) == sorted(want.collect())
+
+
+def test_state_lookup_reads_the_previous_batch_and_falls_back_to_the_latest(spark, tmp_path):
+    import datetime as dt
+
+    from candlewick.streaming import feeds
+
+    folder = str(tmp_path / "state")
+    t = dt.datetime(2024, 3, 1)
+
+    def state(close):
+        # Made-up state rows for the test: series A with one bar, series B without a valid bar.
+        bar = (t, close, t, 1)
+        return spark.createDataFrame([("v", "A", bar, bar), ("v", "B", None, None)], feeds.STATE_SCHEMA)
+
+    feeds._write_batch(state(1.0), folder, 0)
+    feeds._write_batch(state(2.0), folder, 1)
+    latest = feeds._latest_state(spark, folder, before=feeds.batch_label(2), previous=feeds.batch_label(1))
+    assert sorted((r.symbol, r.first and r.first.close) for r in latest.collect()) == [("A", 2.0), ("B", None)]
+    # Batch 3 follows a batch that wrote nothing: the lookup falls back to the latest state before it.
+    fallback = feeds._latest_state(spark, folder, before=feeds.batch_label(3), previous=feeds.batch_label(2))
+    assert sorted((r.symbol, r.first and r.first.close) for r in fallback.collect()) == [("A", 2.0), ("B", None)]
+    assert feeds._latest_state(spark, str(tmp_path / "none"), previous=feeds.batch_label(0)).count() == 0
+    equity = feeds.current_buy_hold_equity(spark, folder).collect()
+    assert [(r.symbol, r.equity) for r in equity] == [("A", 100.0)]
