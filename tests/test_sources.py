@@ -141,3 +141,25 @@ def test_compressed_scan_mixes_plain_and_xz_and_names_a_broken_file(spark, tmp_p
         files.compressed_csv_scan(spark, str(ragged), cols).collect()
     with pytest.raises(Exception, match="lacks columns"):
         files.compressed_csv_scan(spark, str(good), {"Timestamp": "double", "Missing": "double"}).collect()
+
+
+def test_archive_quality_report_equals_checks_over_the_loaded_rows(spark, data_root):
+    from candlewick.plans import archives as plans
+
+    data = os.path.join(data_root, "sf0.1")
+    rows = plans.archive_rows(spark, data).select("archive_id", "line", "ts", "close").toPandas()
+    assert rows.ts.notna().all()
+    want = []
+    for archive_id, g in rows.groupby("archive_id"):
+        g = g.sort_values("line")
+        ts = g.ts.reset_index(drop=True)
+        first, last = ts.min(), ts.max()
+        distinct = pd.Series(ts.unique())
+        on_grid = ((distinct - first) % pd.Timedelta(minutes=1)) == pd.Timedelta(0)
+        expected = (last - first) // pd.Timedelta(minutes=1) + 1
+        counts = [len(g), int(g.close.isna().sum()), int((ts < ts.shift(1)).sum()), len(ts) - len(distinct),
+                  int(expected - on_grid.sum()), int((~on_grid).sum())]
+        want.append((int(archive_id), *counts, all(c == 0 for c in counts[1:])))
+    got = plans.archive_quality_report(spark, data).orderBy("archive_id").collect()
+    assert [tuple(r) for r in got] == sorted(want)
+    assert any(not w[-1] for w in want) and len(want) > 5
