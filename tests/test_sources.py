@@ -116,6 +116,7 @@ def test_xz_export_reads_back_exactly_through_the_compressed_scan(spark, tmp_pat
 
 
 def test_compressed_scan_mixes_plain_and_xz_and_names_a_broken_file(spark, tmp_path):
+    # Made-up files for the test, in both encodings.
     good = tmp_path / "good"
     good.mkdir()
     (good / "a.csv.xz").write_bytes(lzma.compress(ALT.encode()))
@@ -128,6 +129,7 @@ def test_compressed_scan_mixes_plain_and_xz_and_names_a_broken_file(spark, tmp_p
         ("a.csv.xz", 0, 1709251200.0, None), ("a.csv.xz", 1, 1709251230.0, 2.25),
         ("b.csv", 0, 1709251200.0, 1.5), ("b.csv", 1, 1709251260.0, nan), ("b.csv", 2, 1709251260.0, nan),
     ]
+    # Deliberately broken files, made up for the test: a truncated xz stream and a ragged line.
     bad = tmp_path / "bad"
     bad.mkdir()
     data = lzma.compress(GOOD.encode())
