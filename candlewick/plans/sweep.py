@@ -42,11 +42,11 @@ def invalid_param_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def valid_param_sets(spark: SparkSession, data_dir: str) -> list[sw.ParamSet]:
     """The runnable sets, read into the plan after checking the table is configuration-sized."""
     params = read_table(spark, data_dir, STRATEGY_PARAMS).filter(invalid_reason().isNull())
-    n = params.count()
-    if n > MAX_PARAM_SETS:
-        raise ValueError(f"{n} parameter sets exceed the {MAX_PARAM_SETS} a sweep plan takes")
+    # At most one set beyond the limit reaches the driver: enough to know the table is too big.
     rows = params.select("param_id", "strategy", "fast_window", "slow_window", "fee_rate", "start_ts", "initial_cash") \
-        .orderBy("param_id").collect()
+        .orderBy("param_id").limit(MAX_PARAM_SETS + 1).collect()
+    if len(rows) > MAX_PARAM_SETS:
+        raise ValueError(f"more than {MAX_PARAM_SETS} parameter sets; a sweep plan takes at most {MAX_PARAM_SETS}")
     return [sw.ParamSet(int(r.param_id), r.strategy, r.fast_window, r.slow_window, float(r.fee_rate), r.start_ts,
                         float(r.initial_cash)) for r in rows]
 

@@ -63,3 +63,16 @@ def test_price_jobs_scan_only_the_columns_they_use(spark, data_root):
     read = scans[0].split("[", 1)[1].split("]", 1)[0]
     names = {c.split("#")[0] for c in read.split(",")}
     assert names == {"venue", "symbol", "epoch_s", "close", "seq", "received_at"}
+
+
+def test_sweep_refuses_a_parameter_table_beyond_its_limit(spark, tmp_path, monkeypatch):
+    from candlewick.plans import sweep
+
+    # Made-up parameter sets for the test, all valid.
+    rows = [(i, "sma_cross", 5, 20, 0.001, None, 100.0) for i in range(1, 4)]
+    spark.createDataFrame(rows, "param_id bigint, strategy string, fast_window int, slow_window int, fee_rate double, "
+                                "start_ts timestamp_ntz, initial_cash double").write.parquet(str(tmp_path / "strategy_params.parquet"))
+    assert [p.param_id for p in sweep.valid_param_sets(spark, str(tmp_path))] == [1, 2, 3]
+    monkeypatch.setattr(sweep, "MAX_PARAM_SETS", 2)
+    with pytest.raises(ValueError, match="more than 2 parameter sets"):
+        sweep.valid_param_sets(spark, str(tmp_path))
