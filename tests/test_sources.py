@@ -5,6 +5,7 @@ import hashlib
 import lzma
 import os
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -165,3 +166,27 @@ def test_archive_quality_report_equals_checks_over_the_loaded_rows(spark, data_r
     got = plans.archive_quality_report(spark, data).orderBy("archive_id").collect()
     assert [tuple(r) for r in got] == sorted(want)
     assert any(not w[-1] for w in want) and len(want) > 5
+
+
+def test_single_price_file_backtest_matches_pandas(spark, tmp_path):
+    import math
+
+    from candlewick.operators import crossover
+    from candlewick.operators.bars import select_prices
+
+    # Made-up minute closes for the test, written as one xz CSV file.
+    closes = [round(100 + 10 * math.sin(i / 50) + 3 * math.sin(i / 7), 4) for i in range(1500)]
+    text = "Timestamp,Close\n" + "".join(f"{1483228800 + 60 * i}.0,{c}\n" for i, c in enumerate(closes))
+    (tmp_path / "prices.csv.xz").write_bytes(lzma.compress(text.encode()))
+    raw = files.compressed_csv_scan(spark, str(tmp_path), {"Timestamp": "double", "Close": "double"})
+    got = crossover.sma_crossover_backtest(select_prices(raw, keys=["path"]), fast=30, slow=120, keys=["path"]) \
+        .orderBy("ts").toPandas()
+    p = pd.Series(closes)
+    returns = p.pct_change().fillna(0.0)
+    target = (p.rolling(30).mean() > p.rolling(120).mean()).astype(int).shift(1).fillna(0).astype(int)
+    strategy = target.shift(1).fillna(0) * returns
+    equity = 100 * (1 + strategy).cumprod()
+    assert (got.target.to_numpy() == target.to_numpy()).all()
+    assert (got.signal.to_numpy() == target.diff().fillna(0).to_numpy()).all()
+    assert np.allclose(got.equity.to_numpy(), equity.to_numpy(), rtol=1e-12)
+    assert got.signal.abs().sum() > 4
