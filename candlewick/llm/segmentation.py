@@ -103,7 +103,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, pieces: str = "pieces", t
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [None if ids is None else vocabulary.decode(ids) for ids in map(pa.Scalar.as_py, batch.column(pieces))]
+            texts = [vocabulary.decode(ids.values.to_numpy().tolist()) if ids.is_valid else None for ids in batch.column(pieces)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, text])
 
     return encoded.drop(text).mapInArrow(run, schema)
