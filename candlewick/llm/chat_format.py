@@ -72,32 +72,32 @@ def read_back(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
 
     Rows are sorted by conversation and pass through one at a time, so memory doesn't grow with the length of a
     conversation. Returns the number of turns, a digest of roles and texts, the length and digest of the text
-    under the loss mask, and the formatted length, in code points.
+    under the loss mask, the formatted length, in code points, and how many turns are out of order.
     """
     whole = F.array_join(F.transform("segments", lambda s: s["text"]), "")
     learnt = F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: s["text"])
-    rows = (formatted.select("conversation", "turn", whole.alias("whole"), learnt.alias("learnt"))
+    rows = (formatted.select("conversation", "turn", whole.alias("whole"), learnt.alias("learnt"), "in_order")
             .repartition("conversation").sortWithinPartitions("conversation", "turn", "whole"))
-    key = formatted.schema["conversation"]
-    numbers, digests = ("n_turns", "loss_chars", "formatted_chars"), ("turns_sha256", "loss_sha256")
+    key, columns = formatted.schema["conversation"], ("conversation", "whole", "learnt", "in_order")
+    numbers, digests = ("n_turns", "loss_chars", "formatted_chars", "n_out_of_order"), ("turns_sha256", "loss_sha256")
     schema = StructType([key, *(StructField(n, LongType()) for n in numbers), *(StructField(d, StringType()) for d in digests)])
     marks = [re.escape(m) for m in (template.before, template.after_role, template.after)]
     turn = re.compile(f"{marks[0]}(.*?){marks[1]}(.*?){marks[2]}", re.DOTALL)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, begun = None, False
-        counts, hashes = [0, 0, 0], [sha256(), sha256()]
+        counts, hashes = [0] * 4, [sha256(), sha256()]
 
         def row() -> tuple:
             return (current, *counts, *(h.hexdigest() for h in hashes))
 
         for batch in batches:
             done = []
-            for conversation, text, loss in zip(*(batch.column(c).to_pylist() for c in ("conversation", "whole", "learnt")), strict=True):
+            for conversation, text, loss, in_order in zip(*(batch.column(c).to_pylist() for c in columns), strict=True):
                 if not begun or conversation != current:
                     if begun:
                         done.append(row())
-                    current, begun, counts, hashes = conversation, True, [0, 0, 0], [sha256(), sha256()]
+                    current, begun, counts, hashes = conversation, True, [0] * 4, [sha256(), sha256()]
                 for role, content in turn.findall(text):
                     counts[0] += 1
                     hashes[0].update(f"{template.unescaped(role)}\n{template.unescaped(content)}\n".encode())
@@ -105,6 +105,7 @@ def read_back(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
                     counts[1] += len(part)
                     hashes[1].update(part.encode())
                 counts[2] += len(text)
+                counts[3] += not in_order
             if done:
                 yield as_batch(done)
         if begun:

@@ -20,7 +20,7 @@ NONE, BYTES = -1, -2
 # Weight of a character outside the vocabulary, below that of any piece.
 BYTES_WEIGHT = 1e-9
 # Characters handled at once; bounds the memory of a task whatever the batch size.
-CHUNK_CHARS = 2_000_000
+CHUNK_CHARS = 1_000_000
 
 
 @dataclass(frozen=True)
