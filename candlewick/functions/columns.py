@@ -29,8 +29,16 @@ def nan_to_null(c: str | Column) -> Column:
 
 
 def canonical_symbol(c: str | Column = "symbol") -> Column:
-    """``BASE-QUOTE`` spelling: surrounding blanks trimmed, upper case, ``/`` read as ``-``."""
-    return F.upper(F.trim(F.regexp_replace(col(c), "/", "-")))
+    """``BASE-QUOTE`` spelling: surrounding white space trimmed, upper case, ``/`` read as ``-``."""
+    return F.upper(F.regexp_replace(F.regexp_replace(col(c), r"(?U)^\s+|\s+$", ""), "/", "-"))
+
+
+def checked_price(c: str | Column = "close") -> Column:
+    """The price itself; the job fails on one that is null, NaN, zero or negative."""
+    c = col(c)
+    good = c.isNotNull() & ~F.isnan(c) & (c > F.lit(0.0))
+    return F.when(good, c).otherwise(F.raise_error(F.concat(
+        F.lit("price must be a number above 0, got "), F.coalesce(c.cast("string"), F.lit("null")))).cast("double"))
 
 
 def epoch_to_ts(c: str | Column = "epoch_s") -> Column:

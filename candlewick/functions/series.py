@@ -19,8 +19,8 @@ core. :class:`SeriesLayout` cuts every series into blocks of consecutive rows in
    partitioned, so only the summaries move. The summaries are read from the same block shuffle
    output as the rows, so the source is not read twice.
 
-``block_rows=None`` selects the plain one-window-per-series form: exact for any input, and
-the faster choice when no series is large (see :func:`layout_for_rows`).
+The blocked form is used at every table size. ``block_rows=None`` selects the plain
+one-window-per-series form, for callers who know that no series is large.
 
 Helper columns all start with ``_`` and are removed by :meth:`SeriesLayout.settle`.
 """
@@ -37,10 +37,6 @@ from candlewick.functions.columns import col, ts_micros
 
 RN, BLK, OWN, TB = "_rn", "_blk", "_own", "_tb"
 
-# Inputs up to this many rows run with plain per-series windows: no series can then be larger
-# than what one task sorts comfortably, and the blocked form would only add stages.
-PLAIN_MAX_ROWS = 1 << 20
-
 _UNBOUNDED = Window.unboundedPreceding
 
 
@@ -115,11 +111,15 @@ class SeriesLayout:
             bucket = F.floor(ts_micros(self.order) / F.lit(self.bucket_seconds * 1_000_000)).cast("bigint")
         else:
             bucket = F.floor(F.col(self.order) / F.lit(self.order_span)).cast("bigint")
-        with_tb = df.withColumn(TB, bucket)
+        # Rows without a time have no place in a series. Saying so here keeps both branches below alike.
+        with_tb = df.withColumn(TB, bucket).filter(F.col(TB).isNotNull())
         local = with_tb.withColumn(
             "_lrn", F.row_number().over(Window.partitionBy(*self.keys, TB).orderBy(self.order))
         )
-        counts = with_tb.groupBy(*self.keys, TB).agg(F.count(F.lit(1)).alias("_n"))
+        # The size of a bucket is its last row number. Naming the value columns, which never decide,
+        # makes this branch read what the rows do, so Spark reuses their shuffle and scan.
+        values = [F.length(F.max(c).cast("string")) for c in df.columns if c not in (*self.keys, self.order)]
+        counts = local.groupBy(*self.keys, TB).agg(F.coalesce(F.max("_lrn"), *values).alias("_n"))
         before = Window.partitionBy(*self.keys).orderBy(TB).rowsBetween(_UNBOUNDED, -1)
         offsets = counts.select(*self.keys, TB, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
         joined = join_on_keys(local, offsets, [*self.keys, TB])
@@ -206,12 +206,6 @@ class SeriesLayout:
         return df.drop(*[f"_loc_{n}" for n, *_ in specs], *[f"_car_{n}" for n, *_ in specs])
 
 
-def layout_for_rows(rows: int, base: SeriesLayout | None = None) -> SeriesLayout:
-    """``base`` (the blocked default) for large inputs, plain windows when ``rows`` is small."""
-    base = base or SeriesLayout()
-    return replace(base, block_rows=None) if rows <= PLAIN_MAX_ROWS else base
-
-
 def _agg(kind: str, c: Column) -> Column:
     if kind == "sum":
         return F.sum(c)

@@ -28,7 +28,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.functions.columns import z
+from candlewick.functions.columns import checked_price, z
 from candlewick.functions.series import RN, SeriesLayout
 
 BOOK_KEYS = ("strategy", "venue", "symbol")
@@ -107,7 +107,7 @@ def ledger_rows(priced: DataFrame, fee: float | Column = 0.0, initial_cash: floa
     """
     lay = _layout(layout, keys, order).with_halo(1)
     extra = [c for c in priced.columns if c not in {*lay.keys, order, price, signal}]
-    df = lay.arrange(priced.select(*lay.keys, order, price, signal, *extra))
+    df = lay.arrange(priced.select(*lay.keys, order, checked_price(price).alias(price), signal, *extra))
     df = df.withColumn("_prev", lay.lag(price, 1))
     df = lay.running(df, [("_pos", "last", order_value(signal)), ("_pos_before", "last", order_value(signal), False)])
     df = (
@@ -159,7 +159,7 @@ def target_rows(priced: DataFrame, layout: SeriesLayout | None = None, keys: Seq
     ``|target - previous target|`` with NULL as 0, and 0 on a book's first row.
     """
     lay = _layout(layout, keys, order).with_halo(1)
-    df = lay.arrange(priced.select(*lay.keys, order, price, target))
+    df = lay.arrange(priced.select(*lay.keys, order, checked_price(price).alias(price), target))
     df = df.withColumn("_prev", lay.lag(price, 1)).withColumn("_prev_target", lay.lag(target, 1))
     first = F.col(RN) == F.lit(0)
     returns_pct = F.when(F.col("_prev").isNull(), F.lit(0.0)).otherwise(F.col(price) / F.col("_prev") - F.lit(1.0))

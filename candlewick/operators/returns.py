@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.functions.columns import within_tolerance
+from candlewick.functions.columns import checked_price, within_tolerance
 from candlewick.functions.series import SeriesLayout
 
 DEFAULT_LAYOUT = SeriesLayout()
@@ -25,7 +25,7 @@ def _layout(layout: SeriesLayout | None, keys=None, order: str = "ts") -> Series
 def with_previous_price(bars: DataFrame, layout: SeriesLayout | None = None, price: str = "close") -> tuple[DataFrame, SeriesLayout]:
     """Arranged rows with ``_prev``, the price one row back (NULL on a series' first row)."""
     lay = _layout(layout).with_halo(1)
-    df = lay.arrange(bars.select(*lay.keys, lay.order, price))
+    df = lay.arrange(bars.select(*lay.keys, lay.order, checked_price(price).alias(price)))
     return df.withColumn("_prev", lay.lag(price, 1)), lay
 
 
@@ -79,7 +79,7 @@ def total_return(bars: DataFrame, keys=("venue", "symbol"), price: str = "close"
         F.count(F.lit(1)).alias("bars"),
         F.min(ts).alias("first_ts"),
         F.max(ts).alias("last_ts"),
-        (F.max_by(price, ts) / F.min_by(price, ts) - F.lit(1.0)).alias("total_return"),
+        (F.max_by(checked_price(price), ts) / F.min_by(checked_price(price), ts) - F.lit(1.0)).alias("total_return"),
     )
 
 

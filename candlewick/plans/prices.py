@@ -14,7 +14,7 @@ from candlewick.functions.series import SeriesLayout
 from candlewick.operators import bars as bar_ops
 from candlewick.operators import crossover as xo
 from candlewick.operators import returns as ret
-from candlewick.sources.tables import BAR_FEED, INSTRUMENTS, layout_for_table, read_table
+from candlewick.sources.tables import BAR_FEED, INSTRUMENTS, PRICE_HISTORY, new_table_folder, read_table, stored
 
 KEYS = ["venue", "symbol"]
 
@@ -41,14 +41,12 @@ def valid_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return bar_ops.valid_bars(clean_prices(spark, data_dir)).select(*KEYS, "ts", "close")
 
 
-def normalize_bar_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean bars: one row per (venue, symbol, ts), the latest delivery winning (see operators.bars)."""
-    return clean_bars(spark, data_dir)
+def normalize_bar_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the clean bar table and return it: one row per (venue, symbol, ts), the latest delivery winning.
 
-
-def write_clean_bars(spark: SparkSession, data_dir: str, out_path: str) -> None:
-    """Write the clean bar table as Parquet, partitioned by venue for pruning."""
-    clean_bars(spark, data_dir).write.mode("overwrite").partitionBy("venue").parquet(out_path)
+    The table goes to ``out_dir``, or to a new folder under the shared output root.
+    """
+    return stored(clean_bars(spark, data_dir), out_dir or new_table_folder(spark, "clean_bars"))
 
 
 def slice_prices(spark: SparkSession, data_dir: str, start="2024-03-10", end="2024-03-20") -> DataFrame:
@@ -72,25 +70,21 @@ def check_price_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simple_returns(spark: SparkSession, data_dir: str, layout: SeriesLayout | None = None) -> DataFrame:
     """One-bar simple returns of every series; 0 on a series' first bar."""
-    layout = layout_for_table(spark, data_dir, BAR_FEED, layout)
     return ret.simple_returns(valid_bars(spark, data_dir), layout)
 
 
 def log_returns(spark: SparkSession, data_dir: str, layout: SeriesLayout | None = None) -> DataFrame:
     """One-bar log returns of every series; 0 on a series' first bar."""
-    layout = layout_for_table(spark, data_dir, BAR_FEED, layout)
     return ret.log_returns(valid_bars(spark, data_dir), layout)
 
 
 def buy_hold_curve(spark: SparkSession, data_dir: str, layout: SeriesLayout | None = None) -> DataFrame:
     """Buy-and-hold return and equity of every series, compounded bar by bar from the opening cash."""
-    layout = layout_for_table(spark, data_dir, BAR_FEED, layout)
     return ret.buy_hold_curve(valid_bars(spark, data_dir), INITIAL_CASH, layout)
 
 
 def cum_return_log(spark: SparkSession, data_dir: str, layout: SeriesLayout | None = None) -> DataFrame:
     """Running log return of every series and the compounded curve it implies."""
-    layout = layout_for_table(spark, data_dir, BAR_FEED, layout)
     return ret.cum_return_log(valid_bars(spark, data_dir), layout)
 
 
@@ -101,32 +95,27 @@ def total_return(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def buy_hold_final_equity(spark: SparkSession, data_dir: str, layout: SeriesLayout | None = None) -> DataFrame:
     """Last point of every series' buy-and-hold curve."""
-    layout = layout_for_table(spark, data_dir, BAR_FEED, layout)
     return ret.buy_hold_final_equity(valid_bars(spark, data_dir), INITIAL_CASH, layout)
 
 
 def buy_hold_cross_check(spark: SparkSession, data_dir: str, layout: SeriesLayout | None = None) -> DataFrame:
     """Final buy-and-hold return by running product, by log sum and by last over first close, compared."""
-    layout = layout_for_table(spark, data_dir, BAR_FEED, layout)
     return ret.buy_hold_cross_check(valid_bars(spark, data_dir), layout)
 
 
 def rolling_mean(spark: SparkSession, data_dir: str, layout: SeriesLayout | None = None) -> DataFrame:
     """Trailing means of close over the fast and slow widths, NULL until a series has that many bars."""
-    layout = layout_for_table(spark, data_dir, BAR_FEED, layout)
     return xo.rolling_mean(valid_bars(spark, data_dir), FAST, SLOW, layout)
 
 
 def crossover_target(spark: SparkSession, data_dir: str, layout: SeriesLayout | None = None) -> DataFrame:
     """Wanted position per bar: 1 when the fast mean was above the slow mean on the previous bar."""
-    layout = layout_for_table(spark, data_dir, BAR_FEED, layout)
     return xo.crossover_target(valid_bars(spark, data_dir), REPORT_FAST, REPORT_SLOW, layout)
 
 
 def sma_crossover_backtest(spark: SparkSession, data_dir: str, fast: int = FAST, slow: int = SLOW, start=None,
                            initial_cash: float = INITIAL_CASH, layout: SeriesLayout | None = None) -> DataFrame:
     """Flagship: every series from prices to signals and the equity curve."""
-    layout = layout_for_table(spark, data_dir, BAR_FEED, layout)
     return xo.sma_crossover_backtest(valid_bars(spark, data_dir), fast, slow, start, initial_cash, layout)
 
 
@@ -135,7 +124,6 @@ def sma_crossover_final_equity(spark: SparkSession, data_dir: str, layout: Serie
 
     Computed as aggregates over the per-bar factors, so the curve is never materialised.
     """
-    layout = layout_for_table(spark, data_dir, BAR_FEED, layout)
     rows, lay = xo.crossover_rows(valid_bars(spark, data_dir), FAST, SLOW, None, layout)
     kept = lay.settle(rows.filter(F.col("_kept")))
     return kept.groupBy(*KEYS).agg(
@@ -148,7 +136,6 @@ def sma_crossover_final_equity(spark: SparkSession, data_dir: str, layout: Serie
 
 def sma_crossover_trades(spark: SparkSession, data_dir: str, layout: SeriesLayout | None = None) -> DataFrame:
     """Every buy and sell order of the flagship backtest, with its price and the equity at that bar."""
-    layout = layout_for_table(spark, data_dir, BAR_FEED, layout)
     curve = sma_crossover_backtest(spark, data_dir, layout=layout)
     side = F.when(F.col("signal") == 1, F.lit("buy")).otherwise(F.lit("sell"))
     return curve.filter(F.col("signal") != 0).select(*KEYS, "ts", side.alias("side"), F.col("close").alias("price"), "equity")
@@ -156,7 +143,6 @@ def sma_crossover_trades(spark: SparkSession, data_dir: str, layout: SeriesLayou
 
 def backtest_cross_check(spark: SparkSession, data_dir: str, layout: SeriesLayout | None = None) -> DataFrame:
     """Final equity of the vectorised curve against the ledger's closed form, per series."""
-    layout = layout_for_table(spark, data_dir, BAR_FEED, layout)
     rows, lay = xo.crossover_rows(valid_bars(spark, data_dir), FAST, SLOW, None, layout)
     kept = lay.settle(rows.filter(F.col("_kept")))
     out = kept.groupBy(*KEYS).agg(
@@ -175,7 +161,6 @@ def series_fees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def instrument_fee_backtest(spark: SparkSession, data_dir: str, layout: SeriesLayout | None = None) -> DataFrame:
     """Crossover ledger of every series charged its listed taker fee."""
-    layout = layout_for_table(spark, data_dir, BAR_FEED, layout)
     rows, _ = xo.crossover_fee_curves(
         valid_bars(spark, data_dir), {"listed": F.col("fee")}, FAST, SLOW, None, INITIAL_CASH, layout,
         fee_table=series_fees(spark, data_dir),
@@ -194,7 +179,6 @@ SENSITIVITY_FEES = (0.0, 0.0005, 0.001, 0.0025)
 
 def fee_sensitivity(spark: SparkSession, data_dir: str, fees=SENSITIVITY_FEES, layout: SeriesLayout | None = None) -> DataFrame:
     """Final crossover equity per series at each fee rate; one window pass serves every rate."""
-    layout = layout_for_table(spark, data_dir, BAR_FEED, layout)
     named = {f"f{i}": f for i, f in enumerate(fees)}
     rows, _ = xo.crossover_fee_curves(valid_bars(spark, data_dir), named, REPORT_FAST, REPORT_SLOW, None, INITIAL_CASH, layout)
     per = rows.groupBy(*KEYS).agg(
@@ -214,7 +198,6 @@ def daily_equity_snapshot(spark: SparkSession, data_dir: str, layout: SeriesLayo
 
     Both curves are running products over the same arranged rows, so the series are sorted once.
     """
-    layout = layout_for_table(spark, data_dir, BAR_FEED, layout)
     rows, lay = xo.crossover_rows(valid_bars(spark, data_dir), REPORT_FAST, REPORT_SLOW, None, layout)
     rows = rows.withColumn("_gs", F.lit(1.0) + F.col("strategy_returns")).withColumn("_gh", F.lit(1.0) + F.col("returns_pct"))
     rows = lay.running(rows, [("_strat", "product", F.col("_gs")), ("_hold", "product", F.col("_gh"))])
@@ -255,7 +238,7 @@ SELECT venue, symbol, ts, close FROM ({CLEAN_BARS_SQL}) WHERE close IS NOT NULL
 """
 
 
-def crossover_curve_sql(fast: int, slow: int, initial_cash: float = INITIAL_CASH) -> str:
+def crossover_curve_sql(fast: int, slow: int, initial_cash: float = INITIAL_CASH, source: str = VALID_BARS_SQL) -> str:
     """The crossover curve with sliding decimal sums and a running product, no trim."""
     return f"""
 WITH w AS (
@@ -263,7 +246,7 @@ WITH w AS (
          coalesce(close / lag(close) OVER s - 1, 0) AS returns_pct,
          CASE WHEN count(*) OVER f = {fast} THEN sum(CAST(close AS DECIMAL(26,12))) OVER f END AS fsum,
          CASE WHEN count(*) OVER sl = {slow} THEN sum(CAST(close AS DECIMAL(26,12))) OVER sl END AS ssum
-  FROM ({VALID_BARS_SQL})
+  FROM ({source})
   WINDOW s AS (PARTITION BY venue, symbol ORDER BY ts),
          f AS (PARTITION BY venue, symbol ORDER BY ts ROWS BETWEEN {fast - 1} PRECEDING AND CURRENT ROW),
          sl AS (PARTITION BY venue, symbol ORDER BY ts ROWS BETWEEN {slow - 1} PRECEDING AND CURRENT ROW)

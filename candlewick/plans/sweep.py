@@ -9,7 +9,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from candlewick.functions.series import SeriesLayout
 from candlewick.operators import sweep as sw
 from candlewick.plans.prices import VALID_BARS_SQL, valid_bars
-from candlewick.sources.tables import BAR_FEED, STRATEGY_PARAMS, layout_for_table, read_table
+from candlewick.sources.tables import BAR_FEED, STRATEGY_PARAMS, read_table
 
 KEYS = ["venue", "symbol"]
 STRATEGIES = ("sma_cross", "buy_hold")
@@ -59,7 +59,6 @@ SWEEP_SCHEMA = StructType([
 
 def sweep_runs(spark: SparkSession, data_dir: str, layout: SeriesLayout | None = None) -> DataFrame:
     """Every (set, series) run with its trades, opening cash and final equity."""
-    layout = layout_for_table(spark, data_dir, BAR_FEED, layout)
     sets = valid_param_sets(spark, data_dir)
     out = sw.sweep(valid_bars(spark, data_dir), sets, layout, KEYS)
     if out is None:
@@ -69,7 +68,6 @@ def sweep_runs(spark: SparkSession, data_dir: str, layout: SeriesLayout | None =
 
 def strategy_param_sweep(spark: SparkSession, data_dir: str, layout: SeriesLayout | None = None) -> DataFrame:
     """Final equity and trades of every valid set on every series keeping at least one bar."""
-    layout = layout_for_table(spark, data_dir, BAR_FEED, layout)
     return sweep_runs(spark, data_dir, layout).select("param_id", *KEYS, "trades", "equity")
 
 
@@ -80,7 +78,6 @@ def best_params_per_series(spark: SparkSession, data_dir: str, layout: SeriesLay
     group; a group's rank is the position of its first member. A series holds one row per set,
     so each window partition is as small as the parameter table.
     """
-    layout = layout_for_table(spark, data_dir, BAR_FEED, layout)
     runs = sweep_runs(spark, data_dir, layout)
     runs = runs.withColumn("growth", F.col("equity") / F.col("initial_cash"))
     w = Window.partitionBy(*KEYS).orderBy(F.col("growth").desc(), F.col("param_id"))

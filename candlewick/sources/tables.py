@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from candlewick.session import output_root
+
 BAR_FEED = "bar_feed"
 INSTRUMENTS = "instruments"
 SIGNAL_FEED = "signal_feed"
 CSV_ARCHIVES = "csv_archives"
 STRATEGY_PARAMS = "strategy_params"
+PRICE_HISTORY = "price_history"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,13 +25,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def layout_for_table(spark: SparkSession, data_dir: str, name: str, layout=None):
-    """``layout`` if given, else the layout suited to the row count of table ``name``.
+def new_table_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for one run's table under the shared output root."""
+    return f"{output_root(spark)}/candlewick-tables/{name}/{uuid.uuid4().hex}"
 
-    The count reads no columns, so for Parquet it comes from the file footers.
-    """
-    from candlewick.functions.series import layout_for_rows
 
-    if layout is not None:
-        return layout
-    return layout_for_rows(read_table(spark, data_dir, name).count())
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """The rows written as Parquet to a folder that doesn't exist yet, and read back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

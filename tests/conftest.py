@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from candlewick.session import RECOMMENDED_CONF
 
-TABLES = ["bar_feed", "instruments", "signal_feed", "csv_archives", "strategy_params"]
+TABLES = ["bar_feed", "instruments", "signal_feed", "csv_archives", "strategy_params", "price_history"]
 
 
 @pytest.fixture(scope="session")

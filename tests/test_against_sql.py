@@ -5,7 +5,8 @@ import os
 import pytest
 
 from candlewick.functions.series import SeriesLayout
-from candlewick.plans import archives, books, ingest, prices, quality, sweep
+from candlewick.operators import crossover
+from candlewick.plans import archives, books, history, ingest, prices, quality, sweep
 from tests.compare import assert_same_rows
 from tests.conftest import duck_over
 
@@ -53,6 +54,8 @@ PAIRS = {
     "bar_delivery_report": (quality.bar_delivery_report, quality.BAR_DELIVERY_REPORT_SQL),
     "series_instrument_coverage": (quality.series_instrument_coverage, quality.SERIES_INSTRUMENT_COVERAGE_SQL),
     "signal_feed_validation": (quality.signal_feed_validation, quality.SIGNAL_FEED_VALIDATION_SQL),
+    "strict_crossover_backtest": (history.strict_crossover_backtest, history.STRICT_CROSSOVER_BACKTEST_SQL),
+    "daily_ohlcv": (history.daily_ohlcv, history.DAILY_OHLCV_SQL),
     "archive_checksums": (archives.archive_checksums, archives.ARCHIVE_CHECKSUMS_SQL),
     "invalid_param_sets": (sweep.invalid_param_sets, sweep.INVALID_PARAM_SETS_SQL),
     "strategy_param_sweep": (sweep.strategy_param_sweep, sweep.STRATEGY_PARAM_SWEEP_SQL),
@@ -89,3 +92,46 @@ def test_small_blocks_match_sql(spark, data_root, name):
     got = job(spark, d, layout=SMALL_BLOCKS).toPandas()
     want = duck_over(d).sql(sql).df()
     assert_same_rows(got, want)
+
+
+def test_short_crossovers_trade_and_match_sql(spark, data_root):
+    """With narrow means the feed's series hold many trades; results still equal the SQL walk."""
+    d = os.path.join(data_root, "sf0.01")
+    curve = crossover.sma_crossover_backtest(prices.valid_bars(spark, d), 5, 20, layout=SMALL_BLOCKS, keys=prices.KEYS)
+    got = curve.toPandas()
+    assert (got["signal"] == 1).sum() > 100 and (got["signal"] == -1).sum() > 100
+    assert_same_rows(got, duck_over(d).sql(prices.crossover_curve_sql(5, 20)).df()[list(got.columns)])
+
+
+def test_strict_backtest_trades_with_narrow_means(spark, data_root):
+    d = os.path.join(data_root, "sf0.01")
+    got = history.strict_crossover_backtest(spark, d, 30, 120, "2017-01-02").toPandas()
+    assert got["trades"].sum() > 100 and not got["accepted"].all()
+    assert_same_rows(got, duck_over(d).sql(history.strict_crossover_sql(30, 120, "2017-01-02")).df())
+    with pytest.raises(ValueError, match="can't be backtested"):
+        history.strict_crossover_backtest(spark, d, must_accept_all=True)
+
+
+def test_archive_backtest_equals_sql_over_loaded_bars(spark, data_root):
+    d = os.path.join(data_root, "sf0.01")
+    got = archives.archive_crossover_backtest(spark, d).toPandas()
+    con = duck_over(d)
+    con.register("archive_bars", archives.archive_series_bars(archives.ingest_csv_archives(spark, d)).toPandas())
+    curve = prices.crossover_curve_sql(archives.ARCHIVE_FAST, archives.ARCHIVE_SLOW, source="FROM archive_bars")
+    want = con.sql(f"""SELECT venue, symbol, count(*) AS bars, count_if(signal <> 0) AS trades, arg_max(equity, ts) AS equity
+                       FROM ({curve}) GROUP BY venue, symbol""").df()
+    assert got["trades"].sum() > 0
+    assert_same_rows(got, want)
+
+
+def test_flagship_reads_the_feed_once(spark, data_root):
+    conf = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        plan = prices.sma_crossover_backtest(spark, os.path.join(data_root, "sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert plan.count("FileScan") == 1
