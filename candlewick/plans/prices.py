@@ -14,7 +14,7 @@ from candlewick.functions.series import SeriesLayout
 from candlewick.operators import bars as bar_ops
 from candlewick.operators import crossover as xo
 from candlewick.operators import returns as ret
-from candlewick.sources.tables import BAR_FEED, INSTRUMENTS, PRICE_HISTORY, new_table_folder, read_table, stored
+from candlewick.sources.tables import BAR_FEED, INSTRUMENTS, new_table_folder, read_table, stored
 
 KEYS = ["venue", "symbol"]
 

@@ -4,19 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from candlewick.functions.columns import ts_micros
 from candlewick.functions.series import SeriesLayout
 from candlewick.operators import sweep as sw
 from candlewick.plans.prices import VALID_BARS_SQL, valid_bars
-from candlewick.sources.tables import BAR_FEED, STRATEGY_PARAMS, read_table
+from candlewick.sources.tables import STRATEGY_PARAMS, read_table
 
 KEYS = ["venue", "symbol"]
 STRATEGIES = ("sma_cross", "buy_hold")
 
-# The parameter table is configuration, read into the plan; it must stay this small.
-MAX_PARAM_SETS = 10_000
-
 # Relative difference below which two growth values rank as a tie.
 TIE_RTOL = 1e-12
 
@@ -40,30 +37,15 @@ def invalid_param_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def valid_param_sets(spark: SparkSession, data_dir: str) -> list[sw.ParamSet]:
-    """The runnable sets, read into the plan after checking the table is configuration-sized."""
+    """The runnable sets. They are settings, a few numbers each, and every task gets all of them."""
     params = read_table(spark, data_dir, STRATEGY_PARAMS).filter(invalid_reason().isNull())
-    # At most one set beyond the limit reaches the driver: enough to know the table is too big.
-    rows = params.select("param_id", "strategy", "fast_window", "slow_window", "fee_rate", "start_ts", "initial_cash") \
-        .orderBy("param_id").limit(MAX_PARAM_SETS + 1).collect()
-    if len(rows) > MAX_PARAM_SETS:
-        raise ValueError(f"more than {MAX_PARAM_SETS} parameter sets; a sweep plan takes at most {MAX_PARAM_SETS}")
-    return [sw.ParamSet(int(r.param_id), r.strategy, r.fast_window, r.slow_window, float(r.fee_rate), r.start_ts,
-                        float(r.initial_cash)) for r in rows]
-
-
-SWEEP_SCHEMA = StructType([
-    StructField("param_id", LongType()), StructField("venue", StringType()), StructField("symbol", StringType()),
-    StructField("trades", LongType()), StructField("equity", DoubleType()),
-])
+    rows = params.select("param_id", "strategy", "fast_window", "slow_window", "fee_rate", ts_micros("start_ts").alias("start"), "initial_cash")
+    return [sw.ParamSet(*row) for row in rows.collect()]
 
 
 def sweep_runs(spark: SparkSession, data_dir: str, layout: SeriesLayout | None = None) -> DataFrame:
     """Every (set, series) run with its trades, opening cash and final equity."""
-    sets = valid_param_sets(spark, data_dir)
-    out = sw.sweep(valid_bars(spark, data_dir), sets, layout, KEYS)
-    if out is None:
-        return spark.createDataFrame([], SWEEP_SCHEMA).withColumn("initial_cash", F.lit(None).cast("double"))
-    return out.select("param_id", *KEYS, F.col("trades").cast("bigint"), "initial_cash", "equity")
+    return sw.sweep(valid_bars(spark, data_dir), valid_param_sets(spark, data_dir), layout, KEYS)
 
 
 def strategy_param_sweep(spark: SparkSession, data_dir: str, layout: SeriesLayout | None = None) -> DataFrame:

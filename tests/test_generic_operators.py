@@ -5,6 +5,7 @@ import hashlib
 
 import pytest
 
+from candlewick.functions.series import SeriesLayout
 from candlewick.operators import bars, checks
 from candlewick.sources import files
 
@@ -65,14 +66,23 @@ def test_price_jobs_scan_only_the_columns_they_use(spark, data_root):
     assert names == {"venue", "symbol", "epoch_s", "close", "seq", "received_at"}
 
 
-def test_sweep_refuses_a_parameter_table_beyond_its_limit(spark, tmp_path, monkeypatch):
-    from candlewick.plans import sweep
+def test_sweep_of_thousands_of_sets_equals_single_backtests(spark):
+    import datetime as dt
 
-    # Made-up parameter sets for the test, all valid.
-    rows = [(i, "sma_cross", 5, 20, 0.001, None, 100.0) for i in range(1, 4)]
-    spark.createDataFrame(rows, "param_id bigint, strategy string, fast_window int, slow_window int, fee_rate double, "
-                                "start_ts timestamp_ntz, initial_cash double").write.parquet(str(tmp_path / "strategy_params.parquet"))
-    assert [p.param_id for p in sweep.valid_param_sets(spark, str(tmp_path))] == [1, 2, 3]
-    monkeypatch.setattr(sweep, "MAX_PARAM_SETS", 2)
-    with pytest.raises(ValueError, match="more than 2 parameter sets"):
-        sweep.valid_param_sets(spark, str(tmp_path))
+    import numpy as np
+
+    from candlewick.operators import crossover
+    from candlewick.operators.sweep import ParamSet, sweep
+
+    # A made-up price walk, and sets that share widths; blocks are shorter than the series.
+    prices = 100 * np.exp(np.cumsum(np.random.default_rng(4).normal(0, 0.01, 400)))
+    at = dt.datetime(2024, 1, 1)
+    bars = spark.createDataFrame([("v", "s", at + dt.timedelta(minutes=i), float(p)) for i, p in enumerate(prices)],
+                                 "venue string, symbol string, ts timestamp_ntz, close double")
+    widths = [(f, s) for f in range(1, 51) for s in range(2, 62)]
+    sets = [ParamSet(i, "sma_cross", f, s, 0.0, None, 100.0) for i, (f, s) in enumerate(widths)]
+    got = {r.param_id: r for r in sweep(bars, sets, SeriesLayout(block_rows=90)).collect()}
+    assert len(got) == 3000
+    for i in (0, 777, 2999):
+        last = crossover.sma_crossover_backtest(bars, *widths[i]).orderBy("ts").collect()
+        assert got[i].trades == sum(r.signal != 0 for r in last) and np.isclose(got[i].equity, last[-1].equity)

@@ -183,4 +183,4 @@ def test_blocked_running_aggregates_shuffle_the_rows_once(spark, tmp_path):
     into_blocks = [line for line in lines if "hashpartitioning(" in line and "_blk" in line]
     assert sum(line.startswith("Exchange") for line in into_blocks) == 1
     assert sum(line.startswith("ReusedExchange") for line in into_blocks) == 1
-    assert plan.count("FileScan parquet") == 2
+    assert plan.count("FileScan parquet") == 1
