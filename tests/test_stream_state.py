@@ -55,7 +55,6 @@ def test_crossings_match_a_direct_scan():
 
 def _fold_batches(spark, batches):
     """Run merge_extremes over the batches as the stream does, re-deriving lost series from all rows so far."""
-    from pyspark.sql import functions as F
 
     from candlewick.operators.bars import resolve_deliveries
     from candlewick.streaming import feeds
