@@ -59,6 +59,27 @@ def strict_crossover_backtest(spark: SparkSession, data_dir: str, fast: int = FA
     return verdicts.join(results, KEYS, "left").select(*KEYS, F.col("reason").isNull().alias("accepted"), "reason", "bars", "trades", "equity")
 
 
+def factor_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each series follows the market's average return, and what it earns beyond.
+
+    A return needs a close exactly one step earlier, found by a join on series and time, which keeps long series
+    spread out. The market's return is the mean over all series that have one, where at least two do.
+    """
+    close = F.col("close")
+    valid = price_history(spark, data_dir).where(close.isNotNull() & ~F.isnan(close) & (close > 0) & (close < float("inf")))
+    logs = valid.select(*KEYS, "epoch_s", F.log("close").alias("log"))
+    earlier = logs.select(*KEYS, (F.col("epoch_s") + STEP_SECONDS).alias("epoch_s"), F.col("log").alias("before"))
+    returns = logs.join(earlier, [*KEYS, "epoch_s"]).select(*KEYS, "epoch_s", (F.col("log") - F.col("before")).alias("own"))
+    market = returns.groupBy("epoch_s").agg(F.avg("own").alias("market"), F.count("*").alias("series")).where("series >= 2")
+    fit = returns.join(market, "epoch_s").groupBy(*KEYS).agg(
+        F.count("*").alias("n"), F.regr_intercept("own", "market").alias("alpha"), F.regr_slope("own", "market").alias("beta"),
+        F.pow(F.corr("own", "market"), 2).alias("r_squared"),
+        (F.min("market") < F.max("market")).alias("moves"), (F.min("own") < F.max("own")).alias("varies"))
+    enough = (F.col("n") >= 3) & F.col("moves")
+    return fit.select(*KEYS, "n", *[F.when(enough, F.col(c)).alias(c) for c in ("alpha", "beta")],
+                      F.when(enough & F.col("varies"), F.col("r_squared")).alias("r_squared"))
+
+
 def daily_ohlcv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily open, high, low, close and volume of each series from its valid minute bars."""
     bars = bar_ops.valid_bars(clean_bars(spark, data_dir))
@@ -104,6 +125,25 @@ SELECT venue, symbol, reason IS NULL AS accepted, reason, bars, trades, equity F
 
 STRICT_CROSSOVER_BACKTEST_SQL = strict_crossover_sql(FAST, SLOW, HISTORY_START)
 
+FACTOR_REGRESSION_SQL = f"""
+WITH h AS (
+  SELECT DISTINCT venue, symbol, epoch_s, ln(close) AS log FROM price_history WHERE close > 0 AND isfinite(close)
+), r AS (
+  SELECT b.venue, b.symbol, b.epoch_s, b.log - a.log AS own
+  FROM h a JOIN h b ON a.venue = b.venue AND a.symbol = b.symbol AND b.epoch_s = a.epoch_s + {STEP_SECONDS}
+), m AS (SELECT epoch_s, avg(own) AS market FROM r GROUP BY epoch_s HAVING count(*) >= 2),
+d AS (
+  SELECT *, own - avg(own) OVER s AS y, market - avg(market) OVER s AS x FROM r JOIN m USING (epoch_s) WINDOW s AS (PARTITION BY venue, symbol)
+), f AS (
+  SELECT venue, symbol, count(*) AS n, avg(own) AS mean_own, avg(market) AS mean_market, sum(x * y) AS xy, sum(x * x) AS xx, sum(y * y) AS yy,
+         count(*) >= 3 AND min(market) < max(market) AS moves, min(own) < max(own) AS varies
+  FROM d GROUP BY venue, symbol
+)
+SELECT venue, symbol, n, CASE WHEN moves THEN mean_own - xy / xx * mean_market END AS alpha, CASE WHEN moves THEN xy / xx END AS beta,
+       CASE WHEN moves AND varies THEN xy * xy / xx / yy END AS r_squared
+FROM f
+"""
+
 DAILY_OHLCV_SQL = f"""
 WITH b AS (
   SELECT venue, symbol, ts, close, trade_count, CASE WHEN NOT isnan(open) THEN open END AS open, CASE WHEN NOT isnan(high) THEN high END AS high,

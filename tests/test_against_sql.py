@@ -55,6 +55,7 @@ PAIRS = {
     "series_instrument_coverage": (quality.series_instrument_coverage, quality.SERIES_INSTRUMENT_COVERAGE_SQL),
     "signal_feed_validation": (quality.signal_feed_validation, quality.SIGNAL_FEED_VALIDATION_SQL),
     "strict_crossover_backtest": (history.strict_crossover_backtest, history.STRICT_CROSSOVER_BACKTEST_SQL),
+    "factor_regression": (history.factor_regression, history.FACTOR_REGRESSION_SQL),
     "daily_ohlcv": (history.daily_ohlcv, history.DAILY_OHLCV_SQL),
     "archive_checksums": (archives.archive_checksums, archives.ARCHIVE_CHECKSUMS_SQL),
     "invalid_param_sets": (sweep.invalid_param_sets, sweep.INVALID_PARAM_SETS_SQL),
