@@ -22,6 +22,9 @@ from candlewick.llm.pieces import Lattice, Vocabulary, chunks, units_of
 from candlewick.llm.segmentation import encode
 
 UNDETERMINED = "und"
+# Share of words taken to be of any language. It bounds what one foreign word counts against a language, so
+# that a text with a foreign passage goes by its larger part.
+FOREIGN = 0.1
 LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -83,16 +86,19 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", language
 
 
 def classify(model: LanguageModel, index: pd.Index, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
+    if not model.languages:
+        return [UNDETERMINED] * len(texts), np.zeros(len(texts))
     likely = np.zeros((len(model.languages), len(texts)))
     per_text, codes, distinct = units_of(texts)
     if len(codes):
         lattice = Lattice(model.vocabulary, index, distinct)
         text_of = np.repeat(np.arange(len(texts)), per_text)
-        for i, weights in enumerate(model.weights):
-            likely[i] = np.bincount(text_of, lattice.forward(weights)[0][codes], len(texts))
-    clear = np.array([bool(model.languages and t and LETTER.search(t)) for t in texts], bool)
-    if not model.languages:
-        return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+        own = np.array([lattice.forward(weights)[0] for weights in model.weights])
+        any_language = np.logaddexp.reduce(own, axis=0) - np.log(len(own))
+        mixed = np.logaddexp(own + np.log1p(-FOREIGN), any_language + np.log(FOREIGN))
+        for i, score in enumerate(mixed):
+            likely[i] = np.bincount(text_of, score[codes], len(texts))
+    clear = np.array([bool(t and LETTER.search(t)) for t in texts], bool)
     best = likely.argmax(axis=0)
     sure = np.where(clear, 1.0 / np.exp(likely - likely.max(axis=0)).sum(axis=0), 0.0)
     return [model.languages[k] if ok else UNDETERMINED for k, ok in zip(best, clear, strict=True)], sure
