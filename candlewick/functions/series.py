@@ -171,7 +171,7 @@ class SeriesLayout:
         """Add series-wide running aggregates.
 
         specs: ``(name, kind, column)`` or ``(name, kind, column, inclusive)`` with kind ``sum``,
-        ``product`` or ``last`` (last non-null value); the column must not itself contain a
+        ``product``, ``max`` or ``last`` (last non-null value); the column must not itself contain a
         window function. An exclusive aggregate covers the rows strictly before the current
         one. Rows before the first contributing value give NULL.
         """
@@ -211,6 +211,8 @@ def _agg(kind: str, c: Column) -> Column:
         return F.sum(c)
     if kind == "product":
         return F.product(c)
+    if kind == "max":
+        return F.max(c)
     if kind == "last":
         return F.last(c, ignorenulls=True)
     raise ValueError(f"unknown running aggregate {kind!r}")
@@ -234,7 +236,7 @@ def _combine(kind: str, carry: Column, local: Column) -> Column:
         return F.when(carry.isNull() & local.isNull(), None).otherwise(
             F.coalesce(carry, F.lit(1.0)) * F.coalesce(local, F.lit(1.0))
         )
-    return F.coalesce(local, carry)
+    return F.greatest(local, carry) if kind == "max" else F.coalesce(local, carry)
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

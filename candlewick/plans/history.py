@@ -10,11 +10,14 @@ from candlewick.functions.joins import join_lookup
 from candlewick.functions.series import SeriesLayout
 from candlewick.operators import bars as bar_ops
 from candlewick.operators import crossover as xo
-from candlewick.plans.prices import CLEAN_BARS_SQL, FAST, INITIAL_CASH, KEYS, SLOW, clean_bars
-from candlewick.sources.tables import PRICE_HISTORY, read_table
+from candlewick.operators import returns as ret
+from candlewick.plans.prices import CLEAN_BARS_SQL, FAST, INITIAL_CASH, KEYS, SLOW, clean_bars, crossover_curve_sql
+from candlewick.sources.tables import PRICE_HISTORY, new_table_folder, read_table, stored
 
 HISTORY_START = "2017-02-01"
 STEP_SECONDS = 60
+# Relative difference below which two points of an equity curve are the same.
+SAME = 1e-9
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,15 +62,51 @@ def strict_crossover_backtest(spark: SparkSession, data_dir: str, fast: int = FA
     return verdicts.join(results, KEYS, "left").select(*KEYS, F.col("reason").isNull().alias("accepted"), "reason", "bars", "trades", "equity")
 
 
+def valid_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History rows whose close is a finite number above 0, with ``ts``."""
+    close = F.col("close")
+    valid = price_history(spark, data_dir).where(close.isNotNull() & ~F.isnan(close) & (close > 0) & (close < float("inf")))
+    return valid.withColumn("ts", epoch_to_ts("epoch_s"))
+
+
+def worst_drawdown(curve: DataFrame, layout: SeriesLayout | None = None) -> DataFrame:
+    """The largest fall of ``equity`` from its highest value so far, by series, with both times.
+
+    Falls and highs that differ by rounding (:data:`SAME`) count as equal, and the first one gives the
+    time. A series that never falls has 0 and no times. The curve is read several times: pass a stored one.
+    """
+    lay = (layout or SeriesLayout()).with_keys(KEYS)
+    rows = lay.settle(lay.running(lay.arrange(curve.select(*KEYS, "ts", "equity")), [("high", "max", F.col("equity"))]))
+    rows = rows.withColumn("fall", 1 - F.col("equity") / F.col("high"))
+    worst = rows.groupBy(*KEYS).agg(F.max("fall").alias("worst"))
+    troughs = (join_lookup(rows, worst, KEYS).where((F.col("fall") >= F.col("worst") - SAME) & (F.col("worst") >= SAME))
+               .groupBy(*KEYS).agg(F.min("ts").alias("trough_ts"), F.min_by("high", "ts").alias("top")))
+    peaks = (join_lookup(curve.select(*KEYS, "ts", "equity"), troughs, KEYS)
+             .where((F.col("ts") <= F.col("trough_ts")) & (F.col("equity") >= F.col("top") * (1 - SAME)))
+             .groupBy(*KEYS).agg(F.min("ts").alias("peak_ts"), F.first("trough_ts").alias("trough_ts")))
+    fall = F.when(F.col("worst") >= SAME, F.col("worst")).otherwise(F.lit(0.0))
+    return worst.join(peaks, KEYS, "left").select(*KEYS, fall.alias("max_drawdown"), "peak_ts", "trough_ts")
+
+
+def max_drawdown_report(spark: SparkSession, data_dir: str, fast: int = FAST, slow: int = SLOW, layout: SeriesLayout | None = None) -> DataFrame:
+    """Worst loss of the crossover strategy and of buy-and-hold for every series, and when it happened."""
+    bars = valid_history(spark, data_dir).select(*KEYS, "ts", "close")
+    curves = {"sma_cross": xo.sma_crossover_backtest(bars, fast, slow, None, INITIAL_CASH, layout, KEYS),
+              "buy_hold": ret.buy_hold_curve(bars, INITIAL_CASH, layout)}
+    reports = []
+    for name, curve in curves.items():
+        kept = stored(curve.select(*KEYS, "ts", "equity"), new_table_folder(spark, f"{name}_curve"))
+        reports.append(worst_drawdown(kept, layout).select(*KEYS, F.lit(name).alias("curve"), "max_drawdown", "peak_ts", "trough_ts"))
+    return reports[0].unionByName(reports[1])
+
+
 def factor_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each series follows the market's average return, and what it earns beyond.
 
     A return needs a close exactly one step earlier, found by a join on series and time, which keeps long series
     spread out. The market's return is the mean over all series that have one, where at least two do.
     """
-    close = F.col("close")
-    valid = price_history(spark, data_dir).where(close.isNotNull() & ~F.isnan(close) & (close > 0) & (close < float("inf")))
-    logs = valid.select(*KEYS, "epoch_s", F.log("close").alias("log"))
+    logs = valid_history(spark, data_dir).select(*KEYS, "epoch_s", F.log("close").alias("log"))
     earlier = logs.select(*KEYS, (F.col("epoch_s") + STEP_SECONDS).alias("epoch_s"), F.col("log").alias("before"))
     returns = logs.join(earlier, [*KEYS, "epoch_s"]).select(*KEYS, "epoch_s", (F.col("log") - F.col("before")).alias("own"))
     market = returns.groupBy("epoch_s").agg(F.avg("own").alias("market"), F.count("*").alias("series")).where("series >= 2")
@@ -125,6 +164,35 @@ SELECT venue, symbol, reason IS NULL AS accepted, reason, bars, trades, equity F
 
 STRICT_CROSSOVER_BACKTEST_SQL = strict_crossover_sql(FAST, SLOW, HISTORY_START)
 
+VALID_HISTORY_SQL = """
+SELECT DISTINCT venue, symbol, make_timestamp(epoch_s * 1000000) AS ts, close FROM price_history WHERE close > 0 AND isfinite(close)
+"""
+
+
+def max_drawdown_sql(fast: int, slow: int) -> str:
+    """Both equity curves as running products, with the running high of each."""
+    return f"""
+WITH c AS MATERIALIZED (
+  SELECT 'sma_cross' AS curve, venue, symbol, ts, equity FROM ({crossover_curve_sql(fast, slow, source=VALID_HISTORY_SQL)})
+  UNION ALL
+  SELECT 'buy_hold', venue, symbol, ts, {INITIAL_CASH} * close / first_value(close) OVER (PARTITION BY venue, symbol ORDER BY ts)
+  FROM ({VALID_HISTORY_SQL})
+), h AS (SELECT *, max(equity) OVER (PARTITION BY curve, venue, symbol ORDER BY ts) AS high FROM c),
+w AS (SELECT curve, venue, symbol, max(1 - equity / high) AS worst FROM h GROUP BY ALL),
+t AS (
+  SELECT curve, venue, symbol, min(ts) AS trough_ts, arg_min(high, ts) AS top FROM h JOIN w USING (curve, venue, symbol)
+  WHERE worst >= {SAME} AND 1 - equity / high >= worst - {SAME} GROUP BY ALL
+), p AS (
+  SELECT curve, venue, symbol, min(ts) AS peak_ts, any_value(trough_ts) AS trough_ts FROM c JOIN t USING (curve, venue, symbol)
+  WHERE ts <= trough_ts AND equity >= top * (1 - {SAME}) GROUP BY ALL
+)
+SELECT venue, symbol, curve, CASE WHEN worst >= {SAME} THEN worst ELSE 0 END AS max_drawdown, peak_ts, trough_ts
+FROM w LEFT JOIN p USING (curve, venue, symbol)
+"""
+
+
+MAX_DRAWDOWN_REPORT_SQL = max_drawdown_sql(FAST, SLOW)
+
 FACTOR_REGRESSION_SQL = f"""
 WITH h AS (
   SELECT DISTINCT venue, symbol, epoch_s, ln(close) AS log FROM price_history WHERE close > 0 AND isfinite(close)

@@ -55,6 +55,7 @@ PAIRS = {
     "series_instrument_coverage": (quality.series_instrument_coverage, quality.SERIES_INSTRUMENT_COVERAGE_SQL),
     "signal_feed_validation": (quality.signal_feed_validation, quality.SIGNAL_FEED_VALIDATION_SQL),
     "strict_crossover_backtest": (history.strict_crossover_backtest, history.STRICT_CROSSOVER_BACKTEST_SQL),
+    "max_drawdown_report": (history.max_drawdown_report, history.MAX_DRAWDOWN_REPORT_SQL),
     "factor_regression": (history.factor_regression, history.FACTOR_REGRESSION_SQL),
     "daily_ohlcv": (history.daily_ohlcv, history.DAILY_OHLCV_SQL),
     "archive_checksums": (archives.archive_checksums, archives.ARCHIVE_CHECKSUMS_SQL),
@@ -113,6 +114,13 @@ def test_strict_backtest_trades_with_narrow_means(spark, data_root):
         history.strict_crossover_backtest(spark, d, must_accept_all=True)
 
 
+def test_drawdowns_of_a_trading_strategy_match_sql(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    got = history.max_drawdown_report(spark, d, 30, 120, SeriesLayout(block_rows=5000)).toPandas()
+    assert (got["max_drawdown"] > 0).any() and (got["peak_ts"].isna() | (got["peak_ts"] < got["trough_ts"])).all()
+    assert_same_rows(got, duck_over(d).sql(history.max_drawdown_sql(30, 120)).df())
+
+
 def test_archive_backtest_equals_sql_over_loaded_bars(spark, data_root):
     d = os.path.join(data_root, "sf0.01")
     got = archives.archive_crossover_backtest(spark, d).toPandas()
