@@ -6,11 +6,11 @@ Inputs are valid bars (see :func:`candlewick.operators.bars.valid_bars`): one ro
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.columns import checked_price, within_tolerance
-from candlewick.functions.series import SeriesLayout
+from candlewick.functions.series import RN, SeriesLayout
 
 DEFAULT_LAYOUT = SeriesLayout()
 
@@ -51,6 +51,31 @@ def log_returns(bars: DataFrame, layout: SeriesLayout | None = None, price: str
     return lay.settle(df).select(*lay.keys, lay.order, price, "returns_log")
 
 
+def rolling_volatility(bars: DataFrame, window: int = 1440, layout: SeriesLayout | None = None, price: str = "close") -> DataFrame:
+    """Sample standard deviation of the last ``window`` log returns; NULL until that many rows exist.
+
+    Series are cut into chunks of ``window`` rows. Each window is the end of one chunk and the start of the
+    next, whose deviations are gathered running back and forth from the cut. The cost doesn't grow with the
+    width, and nothing is ever subtracted, so long series lose no digits.
+    """
+    if window < 2:
+        raise ValueError("a deviation takes at least two rows")
+    df, lay = with_previous_price(bars, _layout(layout).with_halo(window), price)
+    df = df.withColumn("_r", log_return_expr(price)).withColumn("_chunk", F.floor(F.col(RN) / window))
+    chunk = Window.partitionBy(*lay.part_cols, "_chunk")
+    parts = {f"_{name}_{f}": agg("_r").over(chunk.orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
+             for name, order in (("new", F.asc(RN)), ("old", F.desc(RN)))
+             for f, agg in (("mean", F.avg), ("var", F.var_pop))}
+    df = df.withColumns(parts)
+    df = df.withColumns({c: lay.lag(c, window - 1) for c in parts if c.startswith("_old")})
+    new = F.pmod(F.col(RN), F.lit(window)) + 1
+    old = window - new
+    squares = (new * F.col("_new_var") + F.when(old == 0, 0.0).otherwise(
+        old * F.col("_old_var") + F.pow(F.col("_new_mean") - F.col("_old_mean"), 2) * new * old / window))
+    df = df.withColumn("volatility", F.when(F.col(RN) >= window - 1, F.sqrt(squares / (window - 1))))
+    return lay.settle(df).select(*lay.keys, lay.order, price, "volatility")
+
+
 def buy_hold_curve(bars: DataFrame, initial_cash: float = 100.0, layout: SeriesLayout | None = None, price: str = "close") -> DataFrame:
     """Compounded curve: ``cum_return = prod(1 + returns_pct) - 1``, ``equity = cash * (1 + cum_return)``."""
     df, lay = with_previous_price(bars, layout, price)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +13,15 @@ from candlewick.functions.series import SeriesLayout
 from candlewick.operators import bars as bar_ops
 from candlewick.operators import crossover as xo
 from candlewick.operators import returns as ret
+from candlewick.operators.walk_forward import TIE, walk_forward
 from candlewick.plans.prices import CLEAN_BARS_SQL, FAST, INITIAL_CASH, KEYS, SLOW, clean_bars, crossover_curve_sql
 from candlewick.sources.tables import PRICE_HISTORY, new_table_folder, read_table, stored
 
 HISTORY_START = "2017-02-01"
 STEP_SECONDS = 60
+VOLATILITY_ROWS = 1440
+# Every pair of these widths is a strategy of the walk-forward search: 28,680 of them.
+SEARCH_WIDTHS = range(60, 14401, 60)
 # Relative difference below which two points of an equity curve are the same.
 SAME = 1e-9
 
@@ -119,6 +125,16 @@ def factor_regression(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.when(enough & F.col("varies"), F.col("r_squared")).alias("r_squared"))
 
 
+def rolling_volatility(spark: SparkSession, data_dir: str, window: int = VOLATILITY_ROWS, layout: SeriesLayout | None = None) -> DataFrame:
+    """Standard deviation of each series' log returns over its last day of bars."""
+    return ret.rolling_volatility(valid_history(spark, data_dir).select(*KEYS, "ts", "close"), window, layout)
+
+
+def walk_forward_search(spark: SparkSession, data_dir: str, widths: Sequence[int] = SEARCH_WIDTHS, layout: SeriesLayout | None = None) -> DataFrame:
+    """Each month's best crossover strategy by series, and what it earned in the month after."""
+    return walk_forward(valid_history(spark, data_dir).select(*KEYS, "ts", "close"), widths, layout, KEYS)
+
+
 def daily_ohlcv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily open, high, low, close and volume of each series from its valid minute bars."""
     bars = bar_ops.valid_bars(clean_bars(spark, data_dir))
@@ -212,6 +228,43 @@ SELECT venue, symbol, n, CASE WHEN moves THEN mean_own - xy / xx * mean_market E
 FROM f
 """
 
+
+
+def rolling_volatility_sql(window: int) -> str:
+    """The deviation of a sliding frame of returns."""
+    return f"""
+WITH r AS (
+  SELECT *, coalesce(ln(close) - lag(ln(close)) OVER s, 0) AS r, row_number() OVER s AS n FROM ({VALID_HISTORY_SQL})
+  WINDOW s AS (PARTITION BY venue, symbol ORDER BY ts)
+)
+SELECT venue, symbol, ts, close, CASE WHEN n >= {window} THEN
+  stddev_samp(r) OVER (PARTITION BY venue, symbol ORDER BY ts ROWS {window - 1} PRECEDING) END AS volatility
+FROM r
+"""
+
+
+ROLLING_VOLATILITY_SQL = rolling_volatility_sql(VOLATILITY_ROWS)
+
+
+def walk_forward_sql(widths: Sequence[int]) -> str:
+    """The search as one full backtest for each pair of widths; for few widths only."""
+    pairs = [(fast, slow) for fast in widths for slow in widths if fast < slow]
+    runs = " UNION ALL ".join(f"""
+  SELECT {fast} AS fast, {slow} AS slow, venue, symbol, date_trunc('month', ts) AS month, product(1 + strategy_returns) AS own,
+         product(1 + returns_pct) AS hold
+  FROM ({crossover_curve_sql(fast, slow, source=VALID_HISTORY_SQL)}) GROUP BY ALL""" for fast, slow in pairs)
+    return f"""
+WITH g AS MATERIALIZED ({runs}),
+b AS (SELECT *, max(own) OVER (PARTITION BY venue, symbol, month) AS best FROM g),
+w AS (
+  SELECT * FROM b WHERE own >= best * (1 - {TIE})
+  QUALIFY row_number() OVER (PARTITION BY venue, symbol, month ORDER BY fast, slow) = 1
+)
+SELECT venue, symbol, CAST(g.month AS DATE) AS month, fast, slow, w.own AS train_growth, g.own AS test_growth, g.hold AS hold_growth
+FROM w JOIN g USING (venue, symbol, fast, slow) WHERE g.month = w.month + INTERVAL 1 MONTH
+"""
+
+
 DAILY_OHLCV_SQL = f"""
 WITH b AS (
   SELECT venue, symbol, ts, close, trade_count, CASE WHEN NOT isnan(open) THEN open END AS open, CASE WHEN NOT isnan(high) THEN high END AS high,

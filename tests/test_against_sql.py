@@ -57,6 +57,7 @@ PAIRS = {
     "strict_crossover_backtest": (history.strict_crossover_backtest, history.STRICT_CROSSOVER_BACKTEST_SQL),
     "max_drawdown_report": (history.max_drawdown_report, history.MAX_DRAWDOWN_REPORT_SQL),
     "factor_regression": (history.factor_regression, history.FACTOR_REGRESSION_SQL),
+    "rolling_volatility": (history.rolling_volatility, history.ROLLING_VOLATILITY_SQL),
     "daily_ohlcv": (history.daily_ohlcv, history.DAILY_OHLCV_SQL),
     "archive_checksums": (archives.archive_checksums, archives.ARCHIVE_CHECKSUMS_SQL),
     "invalid_param_sets": (sweep.invalid_param_sets, sweep.INVALID_PARAM_SETS_SQL),
@@ -121,6 +122,15 @@ def test_drawdowns_of_a_trading_strategy_match_sql(spark, data_root):
     assert_same_rows(got, duck_over(d).sql(history.max_drawdown_sql(30, 120)).df())
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_walk_forward_search_matches_sql(spark, data_root, folder):
+    """Few strategies, each also run in full by SQL; blocks are short, so months span many."""
+    d, widths = os.path.join(data_root, folder), [20, 60, 300]
+    got = history.walk_forward_search(spark, d, widths, SeriesLayout(block_rows=5000)).toPandas()
+    assert len(got) >= 4 and (got["train_growth"] > 1).all() and got["slow"].nunique() > 1
+    assert_same_rows(got, duck_over(d).sql(history.walk_forward_sql(widths)).df().assign(month=lambda x: x["month"].dt.date))
+
+
 def test_archive_backtest_equals_sql_over_loaded_bars(spark, data_root):
     d = os.path.join(data_root, "sf0.01")
     got = archives.archive_crossover_backtest(spark, d).toPandas()
