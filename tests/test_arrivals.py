@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from candlewick.functions.columns import canonical_symbol
 from candlewick.operators import crossover, ledger, returns
 from candlewick.sources import bar_table
-from candlewick.sources.archives import parse_archive
+from candlewick.sources.archives import DECODED_SCHEMA, parse_archive
 from candlewick.sources.csv_export import write_csv_xz
 from candlewick.sources.files import compressed_csv_scan
 from candlewick.streaming import feeds, stateful
@@ -62,6 +62,20 @@ def test_arrivals_resume_after_a_run_that_stored_only_its_last_hour(spark, tmp_p
     assert spark.read.parquet(str(tmp_path / "one")).exceptAll(bar_table.read_current(spark, table)).count() == 0
 
 
+def test_a_batch_written_again_after_a_stop_changes_nothing(spark, tmp_path):
+    orders = spark.range(3).select(F.lit("a").alias("venue"), "id")
+    cells = [(7, "a", "AAA-USD", None, line, 1710037800.0 + 60 * line, *[1.0] * 5) for line in range(4)]
+    lines = spark.createDataFrame([*cells, (8, "a", "AAA-USD", "corrupt", *[None] * 7)], DECODED_SCHEMA)
+    state = spark.createDataFrame([("a", "AAA-USD", None, None)], feeds.STATE_SCHEMA)
+    for _ in range(2):
+        for name, rows in (("orders", orders), ("lines", lines), ("state", state)):
+            feeds._write_batch(rows, str(tmp_path / name), 0)
+    assert stateful.live_signals(spark, str(tmp_path / "orders")).count() == 3
+    assert feeds.streamed_archive_rows(spark, str(tmp_path / "lines")).count() == 4
+    assert feeds.streamed_archive_failures(spark, str(tmp_path / "lines")).count() == 1
+    assert feeds._latest_state(spark, str(tmp_path / "state")).count() == 1
+
+
 def test_arrival_table_has_few_files_whatever_the_number_of_tasks(spark, tmp_path):
     rows = spark.createDataFrame([feed_row("a", i, i) for i in range(240)], FEED).repartition(16)
     bar_table.apply_arrivals(spark, rows, str(tmp_path / "table"))
