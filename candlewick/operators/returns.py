@@ -131,15 +131,16 @@ def buy_hold_final_equity(bars: DataFrame, initial_cash: float = 100.0, layout:
 
 
 def buy_hold_cross_check(bars: DataFrame, layout: SeriesLayout | None = None, rtol: float = 1e-5, atol: float = 1e-8) -> DataFrame:
-    """Final cum_return by running product, by running log sum and by the plain total."""
-    lay = _layout(layout)
-    keys = list(lay.keys)
-    by_product = buy_hold_curve(bars, layout=layout).groupBy(*keys).agg(F.max_by("cum_return", "ts").alias("by_product"))
-    by_log = cum_return_log(bars, layout=layout).groupBy(*keys).agg(F.max_by("cum_return", "ts").alias("by_log"))
-    by_total = total_return(bars, keys=keys).select(*keys, F.col("total_return").alias("by_total"))
-    out = by_product.join(by_log, keys, "full_outer").join(by_total, keys, "full_outer")
+    """Final return by the product of returns, by the sum of log returns and by last over first price.
+
+    The rows are put in order once, and the last points of the curves are aggregates over them.
+    """
+    df, lay = with_previous_price(bars, layout)
+    out = lay.settle(df.withColumns({"_r": simple_return_expr(), "_log": log_return_expr()})).groupBy(*lay.keys).agg(
+        (F.product(F.lit(1.0) + F.col("_r")) - 1).alias("by_product"), (F.exp(F.sum("_log")) - 1).alias("by_log"),
+        (F.max_by("close", lay.order) / F.min_by("close", lay.order) - 1).alias("by_total"))
     agree = within_tolerance("by_log", "by_product", rtol, atol) & within_tolerance("by_total", "by_product", rtol, atol)
-    return out.select(*keys, "by_product", "by_log", "by_total", agree.alias("agree"))
+    return out.select(*lay.keys, "by_product", "by_log", "by_total", agree.alias("agree"))
 
 
 def equity_from_return(df: DataFrame, cum_return: str = "cum_return", initial_cash: float = 100.0, out: str = "equity") -> DataFrame:
