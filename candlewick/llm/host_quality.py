@@ -61,22 +61,29 @@ def measures(text: str = "text") -> Column:
 
 
 def judge_documents(docs: DataFrame, text: str = "text", host: str = "source", min_words: int = 10,
-                    max_repeat_percent: int = 20, max_host_failures: float = 0.5, carry: list[str] | None = None) -> DataFrame:
+                    max_repeat_percent: int = 20, max_symbol_percent: int = 10, max_host_failures: float = 0.5,
+                    carry: list[str] | None = None) -> DataFrame:
     """Measures, own verdict (``base_failed``), host failure rate and final verdict (``kept``) of all rows.
 
-    A document fails by itself with fewer than ``min_words`` words or with more than
-    ``max_repeat_percent`` of them in repeated windows. It is kept if it passes and its host's shrunk
-    failure rate is at most ``max_host_failures``. Null is a host like any other. ``carry`` names the
+    A document fails the base rules with fewer than ``min_words`` words or with more than
+    ``max_repeat_percent`` of them in repeated windows. It also fails with more than
+    ``max_symbol_percent`` symbols per hundred words, as markup remains and garbled text have. Repeated
+    lines are counted but fail no document, since good texts have them too. A document is kept if it
+    passes all rules and its host's shrunk failure rate, over the same rules, is at most
+    ``max_host_failures``. Null is a host like any other. ``carry`` names the
     input columns to return, all by default; those with the name of a result are replaced.
     """
     names = [c for c in (docs.columns if carry is None else carry) if c.lower() not in RESULTS]
     own, m = free_name(docs, "host_name"), free_name(docs, "measured")
     measured = docs.select(*names, F.col(host).alias(own), measures(text).alias(m)).select(*names, own, f"{m}.*")
     few, repetitive = F.col("n_words") < min_words, 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
-    measured = staged(measured.withColumn("base_failed", few | repetitive), "measured")
-    hosts = staged(host_failure_rates(measured, own, "base_failed"), "hosts").withColumnRenamed(own, "host_")
+    symbols = 100 * F.col("n_symbols") > max_symbol_percent * F.col("n_words")
+    failed = free_name(measured, "failed")
+    measured = measured.withColumn("base_failed", few | repetitive).withColumn(failed, F.col("base_failed") | symbols)
+    measured = staged(measured, "measured")
+    hosts = staged(host_failure_rates(measured, own, failed), "hosts").withColumnRenamed(own, "host_")
     judged = measured.join(hosts, F.col(own).eqNullSafe(F.col("host_")), "left")
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("host_fail_rate") <= max_host_failures)).drop(own, "host_")
+    return judged.withColumn("kept", ~F.col(failed) & (F.col("host_fail_rate") <= max_host_failures)).drop(own, "host_", failed)
 
 
 def host_failure_rates(docs: DataFrame, host: str, failed: str) -> DataFrame:
