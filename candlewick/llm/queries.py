@@ -26,8 +26,25 @@ URL_RULES = (
     Rule.for_host("block", "example.com/de/"),
     Rule.for_host("allow", "org/fr/"),
 )
-# Unwanted sites that no rule for a host names, by words in the host.
-UNWANTED_HOSTS = tuple(Rule(word, "block", f"*{word}*/**") for word in ("adult", "casino", "-bets"))
+# Unwanted sites that no rule for a host names, by whole words in the host. Words that wanted sites bear
+# too, such as tracker, pharmacy or the country code ad, are left out or narrowed by a second word.
+UNWANTED_WORDS = {
+    "advertising and tracking": "ads adserver adservers adservice adsrv advert adverts adclick adtrack adtracker adtracking clicktrack "
+                                "clicktracker popads popunder popunders",
+    "spam": "spam spammer spammers clickbait linkfarm link-farm backlinks",
+    "pharmacy": "pill pills viagra cialis levitra tramadol xanax cheap-meds online-meds cheap-pharmacy online-pharmacy canadian-pharmacy",
+    "gambling": "bet bets betting gamble gambling poker slots roulette blackjack jackpot jackpots sportsbook",
+    "adult": "xxx sex porn porno nude nudes nsfw hentai camgirls escorts",
+    "malware": "malware phishing warez keygen keygens",
+}
+# The same by parts of words, where they are telling enough.
+UNWANTED_PARTS = {
+    "advertising and tracking": "doubleclick googlesyndication", "pharmacy": "viagra", "gambling": "casino -bets", "adult": "adult pornhub xvideos",
+}
+UNWANTED_HOSTS = (
+    *(rule for kind, terms in UNWANTED_WORDS.items() for word in terms.split() for rule in Rule.for_host_word(kind, "block", word)),
+    *(Rule(kind, "block", f"*{part}**") for kind, parts in UNWANTED_PARTS.items() for part in parts.split()),
+)
 
 BASE_SECRETS = (
     SecretRule("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 8, 2, any_case=True),

@@ -1,8 +1,9 @@
 """Allow and block rules for URLs, matched all at once by a bit-parallel wildcard automaton.
 
-Rules are globs: ``*`` stands for any characters but a slash, ``**`` for any at all. The places in all
-globs are bits of a few machine words. Reading one character of a URL moves every glob on by a shift and
-a mask (Shift-And), and places before a wildcard stay set. Whole batches of URLs advance together.
+Rules are globs: ``*`` stands for any characters but a slash, ``**`` for any at all, and ``^`` for one
+that separates words in a host: a dot, hyphen, underscore, colon or at sign. The places in all globs
+are bits of a few machine words. Reading one character of a URL moves every glob on by a shift and a mask
+(Shift-And), and places before a wildcard stay set. Whole batches of URLs advance together.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from candlewick.llm.common import free_name
 
 URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
+SEPARATORS = b".-_:@"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -36,6 +38,11 @@ class Rule:
         """A rule for a host, its subdomains and a start of the path, such as ``example.org/en/``."""
         return cls(place, verdict, f"*.{place}**")
 
+    @classmethod
+    def for_host_word(cls, name: str, verdict: str, word: str) -> list[Rule]:
+        """Rules for hosts with this whole word, whatever the path, also if there is none."""
+        return [cls(name, verdict, f"*^{word}{rest}") for rest in ("^**", "/**", "")]
+
 
 class Automaton:
     """All globs as one row of bits, each with a start bit and one more for each literal byte."""
@@ -55,7 +62,7 @@ class Automaton:
                     self.stay[np.arange(256) != ord("/"), at] = True
                 else:
                     at += 1
-                    self.move[part[0], at] = True
+                    self.move[list(SEPARATORS) if part == b"^" else part[0], at] = True
             self.end.append(at)
             at += 1
         self.begin, self.move, self.stay = map(self._packed, (begin, self.move, self.stay))
