@@ -59,6 +59,12 @@ def test_later_passages_go_and_first_ones_stay(spark):
     assert got == sorted(want, key=repr)
 
 
+def test_later_copies_of_short_texts_go(spark):
+    docs = [(1, "a"), (2, "a "), (3, "a\nb"), (4, "a\n\nb\n"), (5, "a\nb\nc"), (6, "b"), (7, ""), (8, ""), (9, " \n"), (10, None), (11, None), (12, "b\na")]
+    rows = remove_repeated_lines(spark.createDataFrame(docs, f"doc_id {LONG}, text string")).collect()
+    assert {r.doc_id: (r.text, r.lines_removed) for r in rows} == {i: (t, 0) for i, t in docs} | {2: ("", 1), 4: ("", 2)}
+
+
 def test_line_removal_equals_a_walk_over_the_table(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text")
     got = {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()}
@@ -66,6 +72,10 @@ def test_line_removal_equals_a_walk_over_the_table(spark, data_root):
     for doc_id, text in sorted(docs.collect()):
         lines = re.split(r"\n(?=[^\n]*[^\x20\x09-\x0D])", text)
         drop = set()
+        if len(lines) < 3 and text.strip(" \t\n\x0b\x0c\r"):
+            whole = (tuple(x.strip(" \t\n\x0b\x0c\r") for x in lines),)
+            drop |= set(range(len(lines))) if whole in seen else set()
+            seen.add(whole)
         for i in range(len(lines) - 2):
             window = tuple(x.strip(" \t\n\x0b\x0c\r") for x in lines[i:i + 3])
             drop |= {i, i + 1, i + 2} if window in seen else set()
