@@ -51,8 +51,14 @@ BASE_SECRETS = (
     SecretRule("access", r"AKIA[A-Z0-9]+", 16),
     SecretRule("hex", r"[0-9a-f]{32,}"),
 )
+# A private key reaches to its END line. Where the next such line is another one or none follows, it reaches over
+# header lines and long runs of base64, with breaks that may be escaped, and the shorter line that ends them.
+KEY_LABEL = r"[A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+KEY_TO_END = r"(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END " + KEY_LABEL
+KEY_LINES = (r"(?:\s*\n[A-Za-z-]+: [^\n]*)*+(?:(?:\s|\\[nr])*+[A-Za-z0-9+/=]{16,}+)++"
+             r"(?:[ \t\r]*(?:\n|\\n)[A-Za-z0-9+/]++=*+(?=\s*(?:\n|\Z)|[\\\"']))?")
 MORE_SECRETS = (
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    SecretRule("private_key", f"-----BEGIN {KEY_LABEL}(?:{KEY_TO_END}|{KEY_LINES})?"),
     SecretRule("forge_token", r"gh[opsu]_[A-Za-z0-9]{36,}"),
     SecretRule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
