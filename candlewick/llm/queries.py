@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.llm.common import staged
+from candlewick.llm.filter_audit import audit_filters
 from candlewick.llm.host_quality import judge_documents
+from candlewick.llm.importance import resample_towards
 from candlewick.llm.language_id import fit, identify
 from candlewick.llm.line_dedup import remove_repeated_lines
 from candlewick.llm.mixing import mix_sources
@@ -17,6 +19,7 @@ from candlewick.llm.secret_scan import SecretRule, find_secrets
 from candlewick.llm.segmentation import decode, encode
 from candlewick.llm.simhash import fingerprints, near_duplicate_groups
 from candlewick.llm.url_rules import Rule, judge_urls
+from candlewick.llm.vector_dedup import near_duplicate_vectors
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -127,3 +130,20 @@ def group_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     hashed = staged(fingerprints(documents(spark, sf_dir).select("doc_id", "text"), shingle=3), "simhash")
     groups = near_duplicate_groups(hashed, distance=3)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def group_near_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Near-duplicate links and groups of all vectors at a cosine of 0.9."""
+    return near_duplicate_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet").select("vec_id", "embedding")).drop("embedding")
+
+
+def audit_document_filters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five common document filters remove, alone and in every order, by language."""
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    return audit_filters(documents(spark, sf_dir), labels)
+
+
+def resample_towards_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents weighted and drawn by their likeness to the benchmark's texts."""
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return resample_towards(documents(spark, sf_dir).select("doc_id", "text"), benchmark)
