@@ -99,6 +99,8 @@ def host_failure_rates(docs: DataFrame, host: str, failed: str) -> DataFrame:
         return hosts.select(host, F.lit(0.0).alias("host_fail_rate"))
     mean = total.bad / total.n
     chance = mean * (1 - mean)
-    spread = total.squares / total.n - mean**2 - chance * total.hosts / total.n
+    # Chance adds to the variance of observed rates what it takes from that of true ones, one part in each host's size.
+    single = total.hosts / total.n
+    spread = (total.squares / total.n - mean**2 - chance * single) / (1 - single) if single < 1 else 0.0
     weight = min(max(chance / spread - 1, 1.0), 1e6) if spread > 0 else 1e6
     return hosts.select(host, ((F.col("bad") + weight * mean) / (F.col("n") + weight)).alias("host_fail_rate"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from candlewick.llm.pieces import Lattice, Vocabulary, chunks, units_of
+from candlewick.llm.pieces import Lattice, Vocabulary, chunks, sections, units_of
 from candlewick.llm.segmentation import encode
 
 UNDETERMINED = "und"
@@ -89,15 +89,15 @@ def classify(model: LanguageModel, index: pd.Index, texts: list[str | None]) ->
     if not model.languages:
         return [UNDETERMINED] * len(texts), np.zeros(len(texts))
     likely = np.zeros((len(model.languages), len(texts)))
-    per_text, codes, distinct = units_of(texts)
-    if len(codes):
+    for some in sections(texts):
+        per_part, codes, distinct = units_of(some.parts)
         lattice = Lattice(model.vocabulary, index, distinct)
-        text_of = np.repeat(np.arange(len(texts)), per_text)
+        text_of = np.repeat(some.text_of, per_part)
         own = np.array([lattice.forward(weights)[0] for weights in model.weights])
         any_language = np.logaddexp.reduce(own, axis=0) - np.log(len(own))
         mixed = np.logaddexp(own + np.log1p(-FOREIGN), any_language + np.log(FOREIGN))
         for i, score in enumerate(mixed):
-            likely[i] = np.bincount(text_of, score[codes], len(texts))
+            likely[i] += np.bincount(text_of, score[codes], len(texts))
     clear = np.array([bool(t and LETTER.search(t)) for t in texts], bool)
     best = likely.argmax(axis=0)
     sure = np.where(clear, 1.0 / np.exp(likely - likely.max(axis=0)).sum(axis=0), 0.0)

@@ -14,7 +14,9 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 
-UNIT = re.compile(r" *[^ \n]+|\n| +")
+# A longer run of blanks or of other characters is more than one unit, which bounds the work on unbroken text.
+LONGEST_RUN = 1 << 16
+UNIT = re.compile(r" {0,%d}[^ \n]{1,%d}|\n| {1,%d}" % ((LONGEST_RUN,) * 3))
 # Ids that mark, in a lattice, "no piece ends here" and "spell this character as bytes".
 NONE, BYTES = -1, -2
 # Weight of a character outside the vocabulary, below that of any piece.
@@ -142,7 +144,7 @@ class Lattice:
 
 
 def chunks(texts: Sequence[str | None], limit: int = CHUNK_CHARS) -> Iterator[tuple[int, int]]:
-    """Consecutive ranges of texts with about ``limit`` characters each; a text is never cut."""
+    """Consecutive ranges of whole texts with about ``limit`` characters each, or one text that is longer."""
     start = size = 0
     for i, text in enumerate(texts):
         size += len(text or "")
@@ -153,14 +155,57 @@ def chunks(texts: Sequence[str | None], limit: int = CHUNK_CHARS) -> Iterator[tu
         yield start, len(texts)
 
 
-def units_of(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Units of texts, each text led by one blank: number per text, code per unit, distinct units."""
-    found: list[str] = []
-    per_text = np.zeros(len(texts), np.int64)
+@dataclass(frozen=True)
+class Sections:
+    """Parts of texts, each text led by one blank: the text's number, the place in it, and the part itself."""
+
+    text_of: np.ndarray
+    places: np.ndarray
+    parts: list[str]
+
+
+def sections(texts: Sequence[str | None], limit: int = CHUNK_CHARS) -> Iterator[Sections]:
+    """All texts in groups of parts with about ``limit`` characters each; a part ends where a unit does."""
+    group: list[tuple[int, int, str]] = []
+    size = 0
     for i, text in enumerate(texts):
-        if text:
-            own = UNIT.findall(" " + text)
-            per_text[i] = len(own)
-            found += own
+        led, start = " " + text if text else "", 0
+        while start < len(led):
+            end = len(led) if len(led) - start <= limit else _last_end(led, start, start + limit)
+            group.append((i, start, led[start:end] if end - start < len(led) else led))
+            size += end - start
+            start = end
+            if size >= limit:
+                yield _grouped(group)
+                group, size = [], 0
+    if group:
+        yield _grouped(group)
+
+
+def _grouped(group: list[tuple[int, int, str]]) -> Sections:
+    numbers, places, parts = zip(*group)
+    return Sections(np.array(numbers), np.array(places), list(parts))
+
+
+def _last_end(text: str, start: int, limit: int) -> int:
+    """The end of the last unit from ``start`` on that ends by ``limit``, or of the first unit."""
+    line = text.rfind("\n", start, limit)
+    blank = text.rfind(" ", start, limit)
+    if blank > line:
+        line = blank = start + len(text[start:blank].rstrip(" "))
+    at = max(line, start)
+    while at < len(text) and ((end := UNIT.match(text, at).end()) <= limit or at == start):
+        at = end
+    return at
+
+
+def units_of(parts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Units of parts of texts: number per part, code per unit, distinct units."""
+    found: list[str] = []
+    per_part = np.zeros(len(parts), np.int64)
+    for i, part in enumerate(parts):
+        own = UNIT.findall(part)
+        per_part[i] = len(own)
+        found += own
     codes, distinct = pd.factorize(np.array(found, object))
-    return per_text, codes, distinct
+    return per_part, codes, distinct

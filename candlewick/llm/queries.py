@@ -64,7 +64,8 @@ MORE_SECRETS = (
     SecretRule("private_key", f"-----BEGIN {KEY_LABEL}(?:{KEY_TO_END}|{KEY_LINES})?"),
     SecretRule("forge_token", r"gh[opsu]_[A-Za-z0-9]{36,}"),
     SecretRule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
-    SecretRule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
+    # A token starts where no character of one stands before it, so that a long run is tried only once.
+    SecretRule("web_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
 )
 
 

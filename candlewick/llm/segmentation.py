@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from candlewick.llm.common import free_name
-from candlewick.llm.pieces import BYTES, NONE, Lattice, Vocabulary, chunks, units_of
+from candlewick.llm.pieces import BYTES, CHUNK_CHARS, NONE, Lattice, Vocabulary, chunks, sections, units_of
 
 
 def uniform(seeds: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -30,33 +30,45 @@ def uniform(seeds: np.ndarray, places: np.ndarray) -> np.ndarray:
 
 
 def sample_pieces(vocabulary: Vocabulary, index: pd.Index, weights: np.ndarray, texts: Sequence[str | None],
-                  seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Piece ids of all texts in a row, and the number of ids of each text."""
-    per_text, codes, distinct = units_of(texts)
-    if not len(codes):
-        return np.zeros(0, np.int32), np.zeros(len(texts), np.int64)
+                  seeds: np.ndarray, limit: int = CHUNK_CHARS) -> tuple[np.ndarray, np.ndarray]:
+    """Piece ids of all texts in a row, and the number of ids of each text.
+
+    A text of over ``limit`` characters is handled part by part. The pieces don't depend on the parts.
+    """
+    ids, sizes = [np.zeros(0, np.int32)], np.zeros(len(texts), np.int64)
+    for some in sections(texts, limit):
+        own, widths = _sample_parts(vocabulary, index, weights, some.parts, seeds[some.text_of], some.places)
+        ids.append(own)
+        np.add.at(sizes, some.text_of, widths)
+    return np.concatenate(ids), sizes
+
+
+def _sample_parts(vocabulary: Vocabulary, index: pd.Index, weights: np.ndarray, parts: list[str], seeds: np.ndarray,
+                  places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    per_part, codes, distinct = units_of(parts)
     lattice = Lattice(vocabulary, index, distinct)
     _, chance = lattice.forward(weights, choices=True)
 
     sizes = lattice.lengths[codes]
     end = np.cumsum(sizes) - 1
-    text_of = np.repeat(np.arange(len(texts)), per_text)
-    lengths = np.bincount(text_of, sizes, len(texts)).astype(np.int64)
+    part_of = np.repeat(np.arange(len(parts)), per_part)
+    lengths = np.bincount(part_of, sizes, len(parts)).astype(np.int64)
     start = np.cumsum(lengths) - lengths
+    offset = places - start
     drawn = np.full(int(lengths.sum()), NONE, np.int32)
     row, place = lattice.rank[codes], sizes - 1
     while len(end):
         at = lattice.first[place] + row
         ways = chance[at]
-        back = (ways > uniform(seeds[text_of], end - start[text_of])[:, None]).argmax(axis=1)
+        back = (ways > uniform(seeds[part_of], end + offset[part_of])[:, None]).argmax(axis=1)
         drawn[end] = lattice.ids[at, back]
         more = place > back
-        end, place, row, text_of = (end - back - 1)[more], (place - back - 1)[more], row[more], text_of[more]
+        end, place, row, part_of = (end - back - 1)[more], (place - back - 1)[more], row[more], part_of[more]
 
     width = (drawn != NONE).astype(np.int64)
     spelled = np.flatnonzero(drawn == BYTES)
     if len(spelled):
-        whole = "".join(" " + t for t in texts if t)
+        whole = "".join(parts)
         as_bytes = [whole[i].encode() for i in spelled]
         width[spelled] = [len(b) for b in as_bytes]
         ids = np.repeat(drawn, width)

@@ -3,11 +3,13 @@ import random
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from candlewick.llm.language_id import fit, identify
-from candlewick.llm.pieces import Lattice, chunks
+from candlewick.llm.pieces import LONGEST_RUN, Lattice, chunks, sections
 from candlewick.llm.segmentation import decode, encode, sample_pieces
+from tests.llm.conftest import ODD_TEXTS
 
 
 def all_cuts(vocabulary, text):
@@ -63,6 +65,23 @@ def test_public_library_decodes_the_pieces(vocabulary):
     assert model.decode(ids.tolist()).replace("▁", " ") == text.replace("▁", " ")
 
 
+@pytest.mark.parametrize("limit", [1, 3, 40, 5000])
+def test_long_texts_are_cut_without_a_trace(vocabulary, limit):
+    index, seeds = pd.Index(vocabulary.edges), np.arange(len(ODD_TEXTS), dtype=np.uint64)
+    parts = [[(i, p, part) for i, p, part in zip(some.text_of, some.places, some.parts)] for some in sections(ODD_TEXTS, limit)]
+    for i, text in enumerate(ODD_TEXTS):
+        assert "".join(part for group in parts for j, _, part in group if i == j) == (" " + text if text else "")
+    whole = sample_pieces(vocabulary, index, vocabulary.prior, ODD_TEXTS, seeds)
+    cut = sample_pieces(vocabulary, index, vocabulary.prior, ODD_TEXTS, seeds, limit)
+    assert all((a == b).all() for a, b in zip(whole, cut, strict=True))
+
+
+def test_unbroken_runs_are_cut_into_units(vocabulary):
+    text = "ab" * LONGEST_RUN + " " * (LONGEST_RUN + 5) + "\nend"
+    ids, _ = sample_pieces(vocabulary, pd.Index(vocabulary.edges), vocabulary.prior, [text], np.array([5], np.uint64), limit=LONGEST_RUN)
+    assert vocabulary.decode(ids.tolist()) == text
+
+
 def test_chunks_cover_all_texts():
     texts = ["ab", None, "c" * 50, "", "d"]
     assert [i for a, b in chunks(texts, 3) for i in range(a, b)] == list(range(5))
