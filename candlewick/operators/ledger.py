@@ -6,16 +6,17 @@ A book is one strategy on one series, ``(strategy, venue, symbol)``, in ``bar_ts
 redundant order, 2, NULL) keeps it. That is the last valid order so far, a running ``last``
 with nulls ignored, so no row-by-row loop is needed.
 
-**Ledger.** The book is always all cash or all asset, so each bar multiplies its money by a
-factor known from the inputs alone. With ``p`` the position before the bar, ``R`` the bar's
-price return, ``f`` the fee rate and ``s`` the slippage::
+**Ledger.** The book is always all cash or all asset. Its holding, an amount of money while flat
+and of units while long, changes on trades only, by a factor known from the inputs. With ``f``
+the fee rate and ``s`` the slippage::
 
-    g = (1 + p * R) * c,   c = 1/((1+s)(1+f)) on a buy, (1-s)(1-f) on a sell, else 1
-    equity = initial_cash * running product of g
-    cash = (1 - position) * equity,   size = position * equity / close
+    buy:  holding * 1 / (close * (1+s) * (1+f))        sell:  holding * close * (1-s) * (1-f)
+    equity = holding * close while long, else the holding
 
-Every column of the row-by-row simulator follows from that product, and the product splits
-over blocks of a long series (see :class:`candlewick.functions.series.SeriesLayout`).
+So the holding is a running product over trades, and every column of the row-by-row simulator
+follows from it. Which rows trade depends on the position before them. A block of a long series
+(see :class:`candlewick.functions.series.SeriesLayout`) is therefore reduced once for either
+position it may open with, and one small row per block says which of the two applies.
 
 **Target curves.** The vectorised form earns ``previous target * R`` per bar and compounds it;
 it invests from a first target of 1 without waiting for a buy order.
@@ -25,16 +26,18 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.columns import checked_price, z
-from candlewick.functions.series import RN, SeriesLayout
+from candlewick.functions.series import BLK, OWN, RN, SeriesLayout, join_on_keys
 
 BOOK_KEYS = ("strategy", "venue", "symbol")
 BOOK_ORDER = "bar_ts"
 
 DEFAULT_LAYOUT = SeriesLayout(keys=BOOK_KEYS, order=BOOK_ORDER)
+# Positions that a block of a book's rows may open with.
+OPENINGS = (0, 1)
 
 
 def _layout(layout: SeriesLayout | None, keys: Sequence[str] | None, order: str) -> SeriesLayout:
@@ -95,56 +98,119 @@ def sell_factor(fee: float | Column, slippage: float | Column = 0.0) -> Column:
     return (F.lit(1.0) - _num(slippage)) * (F.lit(1.0) - _num(fee))
 
 
+def _block_ledger(priced: DataFrame, fee: float | Column, slippage: float | Column, lay: SeriesLayout, price: str, signal: str) -> DataFrame:
+    """Arranged rows with the ledger inside their block, for either position ``q`` that it may open with.
+
+    ``_pos<q>``, ``_trade<q>``; ``_factor<q>``, by which the row changes the holding; ``_holding<q>`` after the row
+    and ``_fee<q>`` on it, both for a holding of 1 when the block opens.
+    """
+    extra = [c for c in priced.columns if c not in {*lay.keys, lay.order, price, signal}]
+    df = lay.arrange(priced.select(*lay.keys, lay.order, checked_price(price).alias(price), signal, *extra))
+    given = F.last(F.when(F.col(OWN), order_value(signal)), ignorenulls=True)
+    df = df.withColumns({"_given": given.over(lay.window().rowsBetween(Window.unboundedPreceding, 0)),
+                         "_given_before": given.over(lay.window().rowsBetween(Window.unboundedPreceding, -1))})
+    p, f = F.col(price), _num(fee)
+    for q in OPENINGS:
+        df = df.withColumn(f"_pos{q}", F.coalesce("_given", F.lit(q)))
+        df = df.withColumn(f"_trade{q}", F.when(F.col(OWN), F.col(f"_pos{q}") - F.coalesce("_given_before", F.lit(q))).otherwise(F.lit(0)))
+        t = F.col(f"_trade{q}")
+        df = df.withColumn(f"_factor{q}", F.when(t == 1, buy_factor(fee, slippage) / p).when(t == -1, sell_factor(fee, slippage) * p).otherwise(F.lit(1.0)))
+    df = df.withColumns({f"_holding{q}": F.product(f"_factor{q}").over(lay.window().rowsBetween(Window.unboundedPreceding, 0)) for q in OPENINGS})
+    paid = lambda t, h: F.when(t == 1, h * p * f).when(t == -1, h * f / (F.lit(1.0) - f)).otherwise(F.lit(0.0))
+    return df.withColumns({f"_fee{q}": paid(F.col(f"_trade{q}"), F.col(f"_holding{q}")) for q in OPENINGS})
+
+
+def _chained_blocks(df: DataFrame, lay: SeriesLayout, totals: dict[str, Column]) -> DataFrame:
+    """One row per block: ``_open`` position and holding (for 1 at the start of the book), and totals of the block.
+
+    ``totals`` are aggregates by name; those of a name ending in 0 or 1 hold for a block that opens with that position.
+    """
+    blocks = df.filter(F.col(OWN)).groupBy(*lay.keys, BLK).agg(
+        F.max(lay.order).alias("_end"), F.max_by(order_value(), F.when(order_value().isNotNull(), F.col(RN))).alias("_last"),
+        *[F.product(f"_factor{q}").alias(f"_all{q}") for q in OPENINGS], *[c.alias(n) for n, c in totals.items()])
+    before = Window.partitionBy(*lay.keys).orderBy("_end", BLK).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_open", F.coalesce(F.last("_last", ignorenulls=True).over(before), F.lit(0)))
+    return blocks.withColumn("_opening", F.coalesce(F.product(opened_with("_all")).over(before), F.lit(1.0)))
+
+
+def opened_with(name: str) -> Column:
+    """Of two columns for either opening position, the one that applies."""
+    return F.when(F.col("_open") == 0, F.col(f"{name}0")).otherwise(F.col(f"{name}1"))
+
+
 def ledger_rows(priced: DataFrame, fee: float | Column = 0.0, initial_cash: float | Column = 100.0,
                 slippage: float | Column = 0.0, layout: SeriesLayout | None = None,
                 keys: Sequence[str] | None = None, order: str = BOOK_ORDER, price: str = "close",
                 signal: str = "signal", fees_to_date: bool = False) -> tuple[DataFrame, SeriesLayout]:
     """Arranged rows of every book with the full ledger; use :meth:`SeriesLayout.settle`.
 
-    Adds ``position, trade`` (1 buy, -1 sell, else 0), ``returns_pct``, ``cash, size, fee,
-    equity``, ``units`` (size bought or sold on a trade) and optionally ``fees_to_date``.
+    Adds ``position, trade`` (1 buy, -1 sell, else 0), ``cash, size, fee, equity``, ``units`` (size bought or
+    sold on a trade), ``fill_price`` and optionally ``fees_to_date``.
     ``fee``, ``initial_cash`` and ``slippage`` may be columns of ``priced``.
     """
-    lay = _layout(layout, keys, order).with_halo(1)
-    extra = [c for c in priced.columns if c not in {*lay.keys, order, price, signal}]
-    df = lay.arrange(priced.select(*lay.keys, order, checked_price(price).alias(price), signal, *extra))
-    df = df.withColumn("_prev", lay.lag(price, 1))
-    df = lay.running(df, [("_pos", "last", order_value(signal)), ("_pos_before", "last", order_value(signal), False)])
-    df = (
-        df.withColumn("position", z("_pos").cast("int"))
-        .withColumn("_held", z("_pos_before").cast("int"))
-        .withColumn("trade", (F.col("position") - F.col("_held")).cast("int"))
-        .withColumn("returns_pct", F.when(F.col("_prev").isNull(), F.lit(0.0)).otherwise(F.col(price) / F.col("_prev") - F.lit(1.0)))
-    )
-    t = F.col("trade")
-    fill = F.when(t == 1, buy_factor(fee, slippage)).when(t == -1, sell_factor(fee, slippage)).otherwise(F.lit(1.0))
-    df = df.withColumn("_g", (F.lit(1.0) + F.col("_held").cast("double") * F.col("returns_pct")) * fill)
-    df = lay.running(df, [("_growth", "product", F.col("_g"))])
-    f, s, p = _num(fee), _num(slippage), F.col(price)
-    equity = _num(initial_cash) * F.col("_growth")
-    df = df.withColumn("equity", equity)
-    e = F.col("equity")
-    pos = F.col("position").cast("double")
-    # Units traded: the size bought is what is held after the fill; the size sold is what the
-    # sale proceeds (the cash after it) were worth before slippage and fee.
-    units = F.when(t == 1, e / p).when(t == -1, e / (p * sell_factor(f, s))).otherwise(F.lit(0.0))
-    fill_price = F.when(t == 1, p * (F.lit(1.0) + s)).when(t == -1, p * (F.lit(1.0) - s)).otherwise(p)
-    df = (
-        df.withColumn("cash", (F.lit(1.0) - pos) * e)
-        .withColumn("size", pos * e / p)
-        .withColumn("units", units)
-        .withColumn("fill_price", fill_price)
-        .withColumn("fee", F.col("units") * F.col("fill_price") * f)
-    )
+    lay = _layout(layout, keys, order)
+    df = _block_ledger(priced, fee, slippage, lay, price, signal)
+    if fees_to_date:
+        df = df.withColumns({f"_fees{q}": F.sum(f"_fee{q}").over(lay.window().rowsBetween(Window.unboundedPreceding, 0)) for q in OPENINGS})
+    if lay.blocked:
+        blocks = _chained_blocks(df.withColumnRenamed(signal, "signal"), lay, {f"_sum{q}": F.sum(f"_fee{q}") for q in OPENINGS if fees_to_date})
+        carried = ["_open", "_opening"]
+        if fees_to_date:
+            before = Window.partitionBy(*lay.keys).orderBy("_end", BLK).rowsBetween(Window.unboundedPreceding, -1)
+            blocks = blocks.withColumn("_paid", F.coalesce(F.sum(F.col("_opening") * opened_with("_sum")).over(before), F.lit(0.0)))
+            carried.append("_paid")
+        df = join_on_keys(df, blocks.select(*lay.keys, BLK, *carried), [*lay.keys, BLK])
+    else:
+        df = df.withColumns({"_open": F.lit(0), "_opening": F.lit(1.0), "_paid": F.lit(0.0)})
+    f, s, p, cash = _num(fee), _num(slippage), F.col(price), _num(initial_cash)
+    df = df.withColumns({"position": opened_with("_pos").cast("int"), "trade": opened_with("_trade").cast("int"),
+                         "_holding": cash * F.col("_opening") * opened_with("_holding"), "fee": cash * F.col("_opening") * opened_with("_fee")})
+    t, long, held = F.col("trade"), F.col("position") == 1, F.col("_holding")
+    # The size sold is what the cash after the sale was worth before slippage and fee.
+    units = F.when(t == 1, held).when(t == -1, held / (p * sell_factor(f, s))).otherwise(F.lit(0.0))
+    df = df.withColumns({
+        "equity": F.when(long, held * p).otherwise(held), "cash": F.when(long, F.lit(0.0)).otherwise(held),
+        "size": F.when(long, held).otherwise(F.lit(0.0)), "units": units, "fill_price": p * (F.lit(1.0) + t * s)})
     if fees_to_date:
-        df = lay.running(df, [("fees_to_date", "sum", F.col("fee"))])
-    return df.drop("_prev", "_pos", "_pos_before", "_held", "_g", "_growth"), lay
+        df = df.withColumn("fees_to_date", cash * (F.col("_paid") + F.col("_opening") * opened_with("_fees")))
+    return df.drop("_given", "_given_before", "_open", "_opening", "_paid", "_holding",
+                   *[f"_{n}{q}" for n in ("pos", "trade", "factor", "holding", "fee", "fees") for q in OPENINGS]), lay
+
+
+def ledger_totals(priced: DataFrame, fee: float = 0.0, initial_cash: float = 100.0, slippage: float = 0.0,
+                  layout: SeriesLayout | None = None, keys: Sequence[str] | None = None, order: str = BOOK_ORDER,
+                  price: str = "close", signal: str = "signal", target: str | None = None) -> DataFrame:
+    """Per book: ``bars, buys, sells, fees_paid, final_position, final_equity``, from one row per block.
+
+    The curve is never built, and rows meet only inside their block. With ``target`` also ``curve_equity``, the
+    final equity of the target curve without fees.
+    """
+    lay = _layout(layout, keys, order).with_halo(1 if target else 0)
+    priced = priced.select(*lay.keys, order, price, signal, *([target] if target else []))
+    df = _block_ledger(priced, fee, slippage, lay, price, signal).withColumnRenamed(signal, "signal")
+    totals = {"bars": F.count("*"), "_close": F.max_by(price, RN)}
+    for q in OPENINGS:
+        totals |= {f"_buys{q}": F.count_if(F.col(f"_trade{q}") == 1), f"_sells{q}": F.count_if(F.col(f"_trade{q}") == -1), f"_sum{q}": F.sum(f"_fee{q}")}
+    if target:
+        grown = z(lay.lag(target, 1).cast("double")) * (F.col(price) / lay.lag(price, 1) - F.lit(1.0))
+        df = df.withColumn("_curve", F.lit(1.0) + F.coalesce(grown, F.lit(0.0)))
+        totals["_curve"] = F.product("_curve")
+    blocks = _chained_blocks(df, lay, totals)
+    last = F.struct(F.coalesce("_last", "_open").alias("position"), (F.col("_opening") * opened_with("_all")).alias("holding"), "_close")
+    curve = [(F.lit(float(initial_cash)) * F.product("_curve")).alias("curve_equity")] if target else []
+    out = blocks.groupBy(*lay.keys).agg(
+        F.sum("bars").alias("bars"), F.sum(opened_with("_buys")).alias("buys"), F.sum(opened_with("_sells")).alias("sells"),
+        (F.lit(float(initial_cash)) * F.sum(F.col("_opening") * opened_with("_sum"))).alias("fees_paid"), F.max_by(last, "_end").alias("_at_end"), *curve)
+    holding = F.lit(float(initial_cash)) * F.col("_at_end.holding")
+    return out.withColumns({"final_position": F.col("_at_end.position").cast("int"),
+                            "final_equity": F.when(F.col("_at_end.position") == 1, holding * F.col("_at_end._close")).otherwise(holding)}).drop("_at_end")
 
 
 def portfolio_ledger(priced: DataFrame, initial_cash: float = 100.0, fee: float = 0.0,
                      layout: SeriesLayout | None = None, keys: Sequence[str] | None = None,
                      order: str = BOOK_ORDER, price: str = "close", signal: str = "signal") -> DataFrame:
     """Cash, units, position and equity after every bar of every book."""
+    priced = priced.select(*(keys if keys is not None else BOOK_KEYS), order, price, signal)
     df, lay = ledger_rows(priced, fee, initial_cash, 0.0, layout, keys, order, price, signal)
     return lay.settle(df).select(
         *lay.keys, order, price, F.col(signal).cast("int").alias(signal), "position", "cash", "size", "fee", "equity"

@@ -34,6 +34,11 @@ def priced(spark: SparkSession, data_dir: str) -> DataFrame:
     return led.priced_signals(signals(spark, data_dir), valid_bars(spark, data_dir))
 
 
+def priced_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The priced rows with nothing but their order. Columns that a ledger doesn't use would keep Spark from reusing shuffles."""
+    return priced(spark, data_dir).select(*BOOK, "bar_ts", "close", "signal")
+
+
 def position_state(spark: SparkSession, data_dir: str, layout: SeriesLayout | None = None) -> DataFrame:
     """Held position after each signal row of every book; redundant and invalid orders change nothing."""
     return led.position_state(signals(spark, data_dir), layout)
@@ -83,7 +88,7 @@ def portfolio_ledger(spark: SparkSession, data_dir: str, fee: float = 0.0, initi
 
 
 def _ledger(spark, data_dir, fee, layout, fees_to_date=False, slippage=0.0):
-    rows, lay = led.ledger_rows(priced(spark, data_dir), fee, INITIAL_CASH, slippage, layout, fees_to_date=fees_to_date)
+    rows, lay = led.ledger_rows(priced_orders(spark, data_dir), fee, INITIAL_CASH, slippage, layout, fees_to_date=fees_to_date)
     return lay.settle(rows)
 
 
@@ -107,46 +112,27 @@ def trade_blotter(spark: SparkSession, data_dir: str, fee: float = REPORT_FEE, l
     )
 
 
-def _summary(rows: DataFrame) -> DataFrame:
-    last = F.max_by(F.struct("position", "equity"), "bar_ts")
-    return rows.groupBy(*BOOK).agg(
-        F.count(F.lit(1)).alias("bars"),
-        F.count_if(F.col("trade") == 1).alias("buys"),
-        F.count_if(F.col("trade") == -1).alias("sells"),
-        F.sum("fee").alias("fees_paid"),
-        last.alias("_last"),
-    ).select(*BOOK, "bars", "buys", "sells", "fees_paid", F.col("_last.position").alias("final_position"),
-             F.col("_last.equity").alias("final_equity"))
-
-
 def signal_backtest_summary(spark: SparkSession, data_dir: str, fee: float = REPORT_FEE,
                             layout: SeriesLayout | None = None) -> DataFrame:
     """Per book: bars, buys, sells, fees paid and the final position and equity of the ledger."""
-    return _summary(_ledger(spark, data_dir, fee, layout))
+    return led.ledger_totals(priced(spark, data_dir), fee, INITIAL_CASH, 0.0, layout).select(
+        *BOOK, "bars", "buys", "sells", "fees_paid", "final_position", "final_equity")
 
 
 def slippage_backtest(spark: SparkSession, data_dir: str, fee: float = REPORT_FEE, slippage: float = REPORT_SLIPPAGE,
                       layout: SeriesLayout | None = None) -> DataFrame:
     """Per book: fills and final equity of the ledger with slippage on every fill besides the fee."""
-    rows = _ledger(spark, data_dir, fee, layout, slippage=slippage)
-    return rows.groupBy(*BOOK).agg(
-        F.count_if(F.col("trade") != 0).alias("fills"), F.max_by("equity", "bar_ts").alias("final_equity")
-    )
+    totals = led.ledger_totals(priced(spark, data_dir), fee, INITIAL_CASH, slippage, layout)
+    return totals.select(*BOOK, (F.col("buys") + F.col("sells")).alias("fills"), "final_equity")
 
 
 def ledger_vs_vectorised(spark: SparkSession, data_dir: str, layout: SeriesLayout | None = None) -> DataFrame:
     """Ledger final equity (fee 0, feed signals) against the target curve's, per book.
 
-    Both are per-bar factors over the same priced rows, so both finals are product aggregates
-    of one arranged pass: the ledger's from its position, the curve's from the previous target.
+    Both come from one pass over the priced rows, reduced block by block.
     """
-    rows, lay = led.ledger_rows(priced(spark, data_dir), 0.0, INITIAL_CASH, 0.0, layout)
-    held = F.coalesce(lay.lag("target", 1).cast("double"), F.lit(0.0))
-    rows = lay.settle(rows.withColumn("_vec_g", F.lit(1.0) + held * F.col("returns_pct")))
-    out = rows.groupBy(*BOOK).agg(
-        F.max_by("equity", "bar_ts").alias("ledger"),
-        (F.lit(INITIAL_CASH) * F.product("_vec_g")).alias("vectorised"),
-    )
+    out = led.ledger_totals(priced(spark, data_dir), 0.0, INITIAL_CASH, 0.0, layout, target="target").select(
+        *BOOK, F.col("final_equity").alias("ledger"), F.col("curve_equity").alias("vectorised"))
     return out.select(*BOOK, "ledger", "vectorised", within_tolerance("ledger", "vectorised").alias("agree"))
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from candlewick.functions.series import SeriesLayout
 from candlewick.operators import crossover
-from candlewick.plans import archives, books, history, ingest, prices, quality, sweep
+from candlewick.plans import archives, books, history, ingest, prices, quality, strategies, sweep
 from tests.compare import assert_same_rows
 from tests.conftest import duck_over
 
@@ -59,6 +59,7 @@ PAIRS = {
     "factor_regression": (history.factor_regression, history.FACTOR_REGRESSION_SQL),
     "rolling_volatility": (history.rolling_volatility, history.ROLLING_VOLATILITY_SQL),
     "daily_ohlcv": (history.daily_ohlcv, history.DAILY_OHLCV_SQL),
+    "stop_loss_backtest": (strategies.stop_loss_backtest, strategies.STOP_LOSS_BACKTEST_SQL),
     "archive_checksums": (archives.archive_checksums, archives.ARCHIVE_CHECKSUMS_SQL),
     "invalid_param_sets": (sweep.invalid_param_sets, sweep.INVALID_PARAM_SETS_SQL),
     "strategy_param_sweep": (sweep.strategy_param_sweep, sweep.STRATEGY_PARAM_SWEEP_SQL),
@@ -122,6 +123,15 @@ def test_drawdowns_of_a_trading_strategy_match_sql(spark, data_root):
     assert_same_rows(got, duck_over(d).sql(history.max_drawdown_sql(30, 120)).df())
 
 
+@pytest.mark.parametrize("layout", [SeriesLayout(block_rows=700), SeriesLayout(block_rows=None)], ids=["blocked", "plain"])
+def test_stops_end_trades_of_narrow_means(spark, data_root, layout):
+    d = os.path.join(data_root, "sf0.001")
+    got = strategies.stop_loss_backtest(spark, d, 60, 600, 0.002, 0.003, layout).toPandas()
+    assert {"signal", "stop", "trail"} <= set(got["reason"])
+    want = duck_over(d).sql(strategies.stop_loss_sql(60, 600, 0.002, 0.003)).df()
+    assert_same_rows(got.astype({"exit_ts": str}), want.astype({"exit_ts": str}))
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_walk_forward_search_matches_sql(spark, data_root, folder):
     """Few strategies, each also run in full by SQL; blocks are short, so months span many."""

@@ -76,6 +76,19 @@ def test_a_batch_written_again_after_a_stop_changes_nothing(spark, tmp_path):
     assert feeds._latest_state(spark, str(tmp_path / "state")).count() == 1
 
 
+def test_a_correction_may_arrive_before_its_original(spark, tmp_path):
+    # The first bar's correction to 0 and the last bar's to 40 come in an earlier batch than what they correct.
+    corrected = [feed_row("a", 90, 0, delay=900, close=0.0), feed_row("a", 91, 9, delay=900, close=40.0), feed_row("a", 1, 1, close=20.0)]
+    originals = [feed_row("a", 0, 0, close=10.0), feed_row("a", 9, 9, close=70.0), feed_row("a", 5, 5, close=50.0)]
+    for parts in ([corrected, originals], [originals, corrected], [corrected, originals, corrected[:1] + originals[:2]]):
+        root = tmp_path / str(len(list(tmp_path.iterdir())))
+        root.mkdir()
+        table, summary = str(root / "table"), str(root / "summary")
+        run_stream(spark, root, FEED, parts, lambda s: feeds.start_buy_hold_equity(s, table, summary, str(root / "state")))
+        got = feeds.current_buy_hold_equity(spark, summary).collect()
+        assert [(r.first_ts, r.last_ts, r.equity) for r in got] == [(T0 + timedelta(minutes=1), T0 + timedelta(minutes=9), pytest.approx(200.0))]
+
+
 def test_arrival_table_has_few_files_whatever_the_number_of_tasks(spark, tmp_path):
     rows = spark.createDataFrame([feed_row("a", i, i) for i in range(240)], FEED).repartition(16)
     bar_table.apply_arrivals(spark, rows, str(tmp_path / "table"))

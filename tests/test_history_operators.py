@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.columns import epoch_to_ts
 from candlewick.functions.series import SeriesLayout
+from candlewick.operators.averages import macd_backtest
 from candlewick.operators.returns import rolling_volatility
 from candlewick.operators.walk_forward import walk_forward
 
@@ -42,3 +43,28 @@ def test_empty_series_and_bad_widths(spark):
         walk_forward(none, [5, 5])
     with pytest.raises(ValueError):
         rolling_volatility(none, 1)
+
+
+def test_macd_equals_a_walk_over_the_rows(spark):
+    """Blocks are as short as they can be, so every one relies on its earlier rows."""
+    bars = series(spark, 3000, 50 * F.exp(F.sin(F.col("id") / 40) / 5 + F.sin(F.col("id") / 7) / 50), 60).union(
+        series(spark, 900, F.lit(0.1), 60).withColumn("symbol", F.lit("FLAT-USD")))
+    got = macd_backtest(bars, layout=SeriesLayout(block_rows=1)).orderBy("symbol", "ts").toPandas()
+    assert got.loc[got["symbol"] == "FLAT-USD", ["macd", "macd_signal", "target"]].abs().sum().sum() == 0
+    got = got[got["symbol"] == "AAA-USD"]
+    fast = slow = signal = before = None
+    target, equity, above = 0, 100.0, 0
+    for row in got.itertuples():
+        if before is None:
+            fast = slow = row.close
+            signal = 0.0
+        else:
+            equity *= row.close / before if target else 1.0
+            fast += 2 / 13 * (row.close - fast)
+            slow += 2 / 27 * (row.close - slow)
+            signal += 2 / 10 * (fast - slow - signal)
+        target = above
+        assert row.target == target and row.equity == pytest.approx(equity, rel=1e-10)
+        assert (row.macd, row.macd_signal) == pytest.approx((fast - slow, signal), rel=1e-9, abs=1e-6)
+        above, before = int(fast - slow - signal > 1e-8 * row.close), row.close
+    assert got["target"].nunique() == 2 and macd_backtest(series(spark, 0, F.lit(1.0))).count() == 0

@@ -108,6 +108,17 @@ def test_ledger_fee_matches_a_row_by_row_walk(spark):
         assert math.isclose(r.equity, eq, rel_tol=1e-9)
 
 
+def test_ledgers_take_one_pass_of_block_summaries(spark):
+    priced = book(spark, [10, 20, 40], [1, 0, -1])
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+        shuffles = lambda df: plan(df).count("Exchange hash") - plan(df).count("ReusedExchange")
+        assert shuffles(led.ledger_totals(priced)) <= 5 and shuffles(led.portfolio_ledger(priced)) <= 7
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
 def _random_bars(spark, seed=3):
     # Made-up random-walk prices for the test: one long series, a short one, one sharing a symbol
     # with another venue, and a single-bar series; time gaps of one minute to 45 minutes.
