@@ -2,7 +2,8 @@
 
 A source's budget is split into whole copies of the source and a rest. For the rest, documents are
 counted by exact length; most are taken in proportion, and dynamic programming over the lengths
-left fills what then remains of the budget, as a rule to the word. Which documents of a length are taken
+left fills what then remains of the budget. With many different lengths, as real sources have them, that meets it to
+the word; with few it can stay below the best possible sum, by less than the longest document. Which documents of a length are taken
 follows from a seeded hash, so reruns agree. Only counts by length meet in one task, never documents.
 """
 

@@ -20,6 +20,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from candlewick.llm.common import free_name
 
+# Words of automaton state held at once; a long rule list makes the batches of URLs smaller.
+STATE_WORDS = 1 << 21
 URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 SEPARATORS = b".-_:@"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -74,6 +76,9 @@ class Automaton:
 
     def fits(self, urls: Sequence[bytes]) -> np.ndarray:
         """A row for each URL and a column for each glob: whether the whole URL fits it."""
+        most = max(1, STATE_WORDS // max(len(self.begin), 1))
+        if len(urls) > most:
+            return np.concatenate([self.fits(urls[i:i + most]) for i in range(0, len(urls), most)])
         sizes = np.fromiter(map(len, urls), np.int64, len(urls))
         order = np.argsort(-sizes, kind="stable")
         start, falling = (np.cumsum(sizes) - sizes)[order], -sizes[order]
@@ -90,6 +95,17 @@ class Automaton:
         return fit
 
 
+def rules_of(table: DataFrame, most: int = 100_000) -> list[Rule]:
+    """The rules listed in a table with the columns ``name, verdict, glob``, in order of name and glob.
+
+    Every task holds all rules, so more than ``most`` are an error. Rows with a null are left out.
+    """
+    rows = table.select("name", "verdict", "glob").dropna().distinct().limit(most + 1).collect()
+    if len(rows) > most:
+        raise ValueError(f"more than {most} URL rules")
+    return [Rule(*row) for row in sorted(rows)]
+
+
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], fallback: Sequence[Rule] = (), otherwise: str = "allow",
                url: str = "url") -> DataFrame:
     """Add ``host``, ``path``, the ``rule`` that decides and its ``verdict``.

@@ -105,7 +105,7 @@ def test_fingerprints_of_odd_rows(spark, odd_docs):
     assert tuple(blank.select(likeness("a", "b"), likeness("a", "c"), likeness("c", "c")).first()) == (1.0, 0.0, 1.0)
 
 
-def test_budgets_are_met_exactly_where_a_sum_exists():
+def test_budgets_are_met_to_within_the_longest_document():
     draw = random.Random(2)
     for _ in range(40):
         sizes = np.array(sorted(draw.sample(range(2, 60), 5)))
@@ -117,7 +117,7 @@ def test_budgets_are_met_exactly_where_a_sum_exists():
         taken = fit_budget(sizes, counts, budget)
         got = int((taken * sizes).sum())
         assert (taken >= 0).all() and (taken <= counts).all() and got <= budget
-        assert budget - got <= sizes.max()
+        assert got in sums and budget - got <= sizes.max()
 
 
 def test_mix_of_odd_rows_and_a_hot_length(spark, odd_docs):
