@@ -55,10 +55,10 @@ def longs(totals: Sequence[np.ndarray], number: np.ndarray, widths: np.ndarray,
         yield long
 
 
-def month_growths(rows: pd.DataFrame, widths: np.ndarray, price: str) -> pd.DataFrame:
-    """Log growth of each pair (``own``) and of holding (``hold``) in each month of the block's own rows."""
+def span_growths(rows: pd.DataFrame, widths: np.ndarray, price: str, span: str = "month") -> pd.DataFrame:
+    """Log growth of each pair (``own``) and of holding (``hold``) in each month, or other span, of the block's own rows."""
     rows = rows.sort_values(RN)
-    number, close, month = (rows[c].to_numpy() for c in (RN, price, "month"))
+    number, close, month = (rows[c].to_numpy() for c in (RN, price, span))
     logs = np.where(number > 0, np.log(close / np.concatenate([close[:1], close[:-1]])), 0.0)
     totals = running_totals(rows, int(widths[-1]))
     mine = np.flatnonzero(rows[OWN].to_numpy())
@@ -70,8 +70,8 @@ def month_growths(rows: pd.DataFrame, widths: np.ndarray, price: str) -> pd.Data
         for start in range(here[0], here[-1] + 1, TILE):
             end = min(start + TILE, here[-1] + 1)
             growth += np.concatenate([long @ logs[start:end] for long in longs(totals, number, widths, start, end)])
-        found.append(pd.DataFrame({"month": value, "fast": widths[fast], "slow": widths[slow], "own": growth, "hold": logs[here].sum()}))
-    return pd.concat(found) if found else pd.DataFrame(columns=["month", "fast", "slow", "own", "hold"])
+        found.append(pd.DataFrame({span: value, "fast": widths[fast], "slow": widths[slow], "own": growth, "hold": logs[here].sum()}))
+    return pd.concat(found) if found else pd.DataFrame(columns=[span, "fast", "slow", "own", "hold"])
 
 
 def walk_forward(bars: DataFrame, widths: Sequence[int], layout: SeriesLayout | None = None,
@@ -92,7 +92,7 @@ def walk_forward(bars: DataFrame, widths: Sequence[int], layout: SeriesLayout |
                          *(StructField(n, DoubleType()) for n in ("own", "hold"))])
 
     def run(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
-        found = month_growths(block, every, price)
+        found = span_growths(block, every, price)
         for i, name in enumerate(keys):
             found.insert(i, name, key[i])
         return found

@@ -1,6 +1,7 @@
 """Volatility and the walk-forward search on flat, empty and very long series made up for the test."""
 
 from datetime import date
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from candlewick.functions.columns import epoch_to_ts
 from candlewick.functions.series import SeriesLayout
 from candlewick.operators.averages import macd_backtest
+from candlewick.operators.overfitting import chance_of_overfitting
+from candlewick.operators.resampling import resampled_equity
 from candlewick.operators.returns import rolling_volatility
 from candlewick.operators.walk_forward import walk_forward
 
@@ -68,3 +71,43 @@ def test_macd_equals_a_walk_over_the_rows(spark):
         assert (row.macd, row.macd_signal) == pytest.approx((fast - slow, signal), rel=1e-9, abs=1e-6)
         above, before = int(fast - slow - signal > 1e-8 * row.close), row.close
     assert got["target"].nunique() == 2 and macd_backtest(series(spark, 0, F.lit(1.0))).count() == 0
+
+
+def test_overfitting_equals_all_splits_by_hand(spark):
+    close = 50 * F.exp(F.sin(F.hash("id") % 1000) / 30 + F.sin(F.col("id") / 90) / 20)
+    bars = series(spark, 1003, close, 60).union(series(spark, 20, F.lit(1.0)).withColumn("symbol", F.lit("SHORT-USD")))
+    widths, parts = [3, 5, 9, 20], 6
+    got = chance_of_overfitting(bars, widths, SeriesLayout(block_rows=100), parts=parts).collect()
+    price = bars.where("symbol = 'AAA-USD'").orderBy("ts").toPandas()["close"].to_numpy()
+    mean = lambda w: np.array([np.nan] * (w - 1) + [price[i - w + 1:i + 1].mean() for i in range(w - 1, len(price))])
+    returns = np.concatenate([[0], price[1:] / price[:-1] - 1])
+    cuts = np.array_split(np.arange(len(price)), parts)
+    growth = []
+    for fast, slow in combinations(widths, 2):
+        above = np.nan_to_num(mean(fast) - mean(slow)) > 1e-12
+        factor = 1 + np.concatenate([[0, 0], above[:-2]]) * returns
+        growth.append([factor[c].prod() for c in cuts])
+    growth, overfit, loss = np.array(growth), [], []
+    for chosen in combinations(range(parts), parts // 2):
+        rest = [i for i in range(parts) if i not in chosen]
+        won = growth[:, list(chosen)].prod(axis=1).argmax()
+        later = growth[:, rest].prod(axis=1)
+        overfit.append(later[won] <= np.median(later) * (1 + 1e-9))
+        loss.append(later[won] < 1 - 1e-9)
+    assert [(r.symbol, r.overfit_share, r.loss_share) for r in got] == [("AAA-USD", pytest.approx(np.mean(overfit)), pytest.approx(np.mean(loss)))]
+    assert 0 < np.mean(overfit) < 1
+
+
+@pytest.mark.parametrize("rows", [13, 400])
+def test_resampled_quantiles_hold_their_share(spark, rows):
+    bars = series(spark, rows, F.lit(1.0)).select("venue", "symbol", "ts", (F.sin(F.hash("ts") % 1000) / 50).alias("own"), F.lit(0.0).alias("none"))
+    got = {r.curve: r for r in resampled_equity(bars, {"a": "own", "b": "none"}, 10, layout=SeriesLayout(block_rows=30)).collect()}
+    assert tuple(got["b"])[3:] == (100.0, 100.0, 100.0, 100.0, 0.0)
+    factors = 1 + bars.orderBy("ts").toPandas()["own"].to_numpy()
+    runs = np.array([factors[i:i + 10].prod() for i in range(rows - 9)])
+    outcomes = 100 * np.random.default_rng(1).choice(runs, (200_000, rows // 10)).prod(axis=1)
+    r = got["a"]
+    assert r.equity == pytest.approx(100 * factors.prod()) and abs((outcomes < 100).mean() - r.loss_chance) < 0.01
+    for value, share in ((r.p05, 0.05), (r.p50, 0.5), (r.p95, 0.95)):
+        assert (outcomes < value * (1 - 1e-4)).mean() <= share + 0.012 and (outcomes <= value * (1 + 1e-4)).mean() >= share - 0.012
+    assert resampled_equity(bars.limit(9), {"a": "own"}, 10).count() == 0
