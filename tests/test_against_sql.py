@@ -59,6 +59,7 @@ PAIRS = {
     "factor_regression": (history.factor_regression, history.FACTOR_REGRESSION_SQL),
     "rolling_volatility": (history.rolling_volatility, history.ROLLING_VOLATILITY_SQL),
     "daily_ohlcv": (history.daily_ohlcv, history.DAILY_OHLCV_SQL),
+    "rolling_quantile_bands": (strategies.rolling_quantile_bands, strategies.ROLLING_QUANTILE_BANDS_SQL),
     "stop_loss_backtest": (strategies.stop_loss_backtest, strategies.STOP_LOSS_BACKTEST_SQL),
     "archive_checksums": (archives.archive_checksums, archives.ARCHIVE_CHECKSUMS_SQL),
     "invalid_param_sets": (sweep.invalid_param_sets, sweep.INVALID_PARAM_SETS_SQL),

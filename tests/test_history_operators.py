@@ -11,6 +11,7 @@ from candlewick.functions.columns import epoch_to_ts
 from candlewick.functions.series import SeriesLayout
 from candlewick.operators.averages import macd_backtest
 from candlewick.operators.overfitting import chance_of_overfitting
+from candlewick.operators.quantiles import loss_limits, loss_summaries, rolling_quantiles, trailing_loss_limits
 from candlewick.operators.resampling import resampled_equity
 from candlewick.operators.returns import rolling_volatility
 from candlewick.operators.walk_forward import walk_forward
@@ -111,3 +112,33 @@ def test_resampled_quantiles_hold_their_share(spark, rows):
     for value, share in ((r.p05, 0.05), (r.p50, 0.5), (r.p95, 0.95)):
         assert (outcomes < value * (1 - 1e-4)).mean() <= share + 0.012 and (outcomes <= value * (1 + 1e-4)).mean() >= share - 0.012
     assert resampled_equity(bars.limit(9), {"a": "own"}, 10).count() == 0
+
+
+@pytest.mark.parametrize("window", [1, 2, 7, 40])
+def test_rolling_quantiles_equal_sorted_windows(spark, window):
+    bars = series(spark, 300, 1 + F.pmod(F.hash("id"), F.lit(23)))
+    got = rolling_quantiles(bars, window, layout=SeriesLayout(block_rows=50)).orderBy("ts").toPandas()
+    close = got["close"].to_numpy()
+    for name, share in (("low_band", 5), ("median", 50), ("high_band", 95)):
+        want = [np.nan] * (window - 1) + [np.sort(close[i - window + 1:i + 1])[-(-share * window // 100) - 1] for i in range(window - 1, 300)]
+        assert np.array_equal(got[name].to_numpy(float), want, equal_nan=True)
+
+
+def test_loss_limits_of_trailing_days_and_of_any_range(spark):
+    """Bars every minute for 40 days, the tenth of which has none."""
+    minutes = spark.range(40 * 1440).where("id div 1440 != 9").select(
+        F.lit("a").alias("venue"), F.lit("AAA-USD").alias("symbol"), (F.col("id") * 60).alias("epoch_s"), (50 + F.pmod(F.hash("id"), F.lit(1000)) / 100).alias("close"))
+    price = minutes.toPandas().set_index("epoch_s")["close"]
+    before = price.reindex(price.index - 86400).to_numpy()
+    loss = (1 - price / before).dropna()
+    day = loss.index // 86400
+    summaries = loss_summaries(minutes).persist()
+    shares = {"loss_95": 0.95, "loss_99": 0.99}
+    got = trailing_loss_limits(summaries, shares, 30).collect()
+    assert sorted((r.day - date(1970, 1, 1)).days for r in got) == sorted(set(day))
+    whole = loss_limits(summaries.where("day between '1970-01-05' and '1970-01-25'"), shares).first()
+    cases = [(r, loss[(day <= (n := (r.day - date(1970, 1, 1)).days)) & (day > n - 30)]) for r in got] + [(whole, loss[(day >= 4) & (day <= 24)])]
+    for r, own in cases:
+        assert r.n == len(own)
+        for name, share in shares.items():
+            assert (own < r[name]).mean() <= share + 0.002 and (own <= r[name]).mean() >= share - 0.002
