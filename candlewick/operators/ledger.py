@@ -120,17 +120,23 @@ def _block_ledger(priced: DataFrame, fee: float | Column, slippage: float | Colu
     return df.withColumns({f"_fee{q}": paid(F.col(f"_trade{q}"), F.col(f"_holding{q}")) for q in OPENINGS})
 
 
-def _chained_blocks(df: DataFrame, lay: SeriesLayout, totals: dict[str, Column]) -> DataFrame:
-    """One row per block: ``_open`` position and holding (for 1 at the start of the book), and totals of the block.
+def _chained_blocks(df: DataFrame, lay: SeriesLayout, totals: dict[str, Column], books: DataFrame | None = None,
+                    holding: float = 1.0) -> DataFrame:
+    """One row per block: the position ``_open`` and holding ``_opening`` that it opens with, and totals of the block.
 
     ``totals`` are aggregates by name; those of a name ending in 0 or 1 hold for a block that opens with that position.
+    Books start with their ``position`` and ``holding`` in ``books``, others flat with the ``holding`` given.
     """
     blocks = df.filter(F.col(OWN)).groupBy(*lay.keys, BLK).agg(
         F.max(lay.order).alias("_end"), F.max_by(order_value(), F.when(order_value().isNotNull(), F.col(RN))).alias("_last"),
         *[F.product(f"_factor{q}").alias(f"_all{q}") for q in OPENINGS], *[c.alias(n) for n, c in totals.items()])
+    start = [F.lit(0), F.lit(float(holding))]
+    if books is not None:
+        blocks = blocks.join(books.select(*lay.keys, F.col("position").alias("_position"), F.col("holding").alias("_held")), list(lay.keys), "left")
+        start = [F.coalesce("_position", start[0]), F.coalesce("_held", start[1])]
     before = Window.partitionBy(*lay.keys).orderBy("_end", BLK).rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_open", F.coalesce(F.last("_last", ignorenulls=True).over(before), F.lit(0)))
-    return blocks.withColumn("_opening", F.coalesce(F.product(opened_with("_all")).over(before), F.lit(1.0)))
+    blocks = blocks.withColumn("_open", F.coalesce(F.last("_last", ignorenulls=True).over(before), start[0]))
+    return blocks.withColumn("_opening", start[1] * F.coalesce(F.product(opened_with("_all")).over(before), F.lit(1.0)))
 
 
 def opened_with(name: str) -> Column:
@@ -177,6 +183,22 @@ def ledger_rows(priced: DataFrame, fee: float | Column = 0.0, initial_cash: floa
                    *[f"_{n}{q}" for n in ("pos", "trade", "factor", "holding", "fee", "fees") for q in OPENINGS]), lay
 
 
+def continued_books(priced: DataFrame, books: DataFrame, fee: float = 0.0, initial_cash: float = 100.0,
+                    layout: SeriesLayout | None = None, keys: Sequence[str] | None = None, order: str = BOOK_ORDER,
+                    price: str = "close", signal: str = "signal") -> DataFrame:
+    """State of each book after its new rows: time and ``close`` of the last one, ``position`` and ``holding``.
+
+    ``books`` is the state before them; a book without one starts with ``initial_cash``. A book's holding is money while flat and units while long. Rows are
+    reduced block by block, so one busy book is the work of many tasks.
+    """
+    lay = _layout(layout, keys, order)
+    rows = _block_ledger(priced.select(*lay.keys, order, price, signal), fee, 0.0, lay, price, signal).withColumnRenamed(signal, "signal")
+    blocks = _chained_blocks(rows, lay, {"_close": F.max_by(price, RN)}, books, initial_cash)
+    last = F.struct(F.col("_end").alias(order), F.col("_close").alias("close"), F.coalesce("_last", "_open").cast("int").alias("position"),
+                    (F.col("_opening") * opened_with("_all")).alias("holding"))
+    return blocks.groupBy(*lay.keys).agg(F.max_by(last, "_end").alias("s")).select(*lay.keys, "s.*")
+
+
 def ledger_totals(priced: DataFrame, fee: float = 0.0, initial_cash: float = 100.0, slippage: float = 0.0,
                   layout: SeriesLayout | None = None, keys: Sequence[str] | None = None, order: str = BOOK_ORDER,
                   price: str = "close", signal: str = "signal", target: str | None = None) -> DataFrame:
