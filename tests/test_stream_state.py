@@ -1,15 +1,17 @@
 """The per-key state steps of the stateful streams, against plain loops over the same rows."""
 
+import datetime as dt
 import math
 import random
 
 import numpy as np
-import pandas as pd
 
-from candlewick.streaming.stateful import advance_book, crossings
+from candlewick.functions.series import SeriesLayout
+from candlewick.operators import ledger
+from candlewick.streaming.stateful import crossings
 
 
-def test_book_advances_like_a_row_by_row_walk_across_batches():
+def test_book_advances_like_a_row_by_row_walk_across_batches(spark):
     # Made-up prices and orders for the test, fed in three batches.
     rng = random.Random(11)
     closes = [50 * math.exp(0.01 * rng.gauss(0, 1) * (i + 1) ** 0.5) for i in range(90)]
@@ -22,13 +24,16 @@ def test_book_advances_like_a_row_by_row_walk_across_batches():
         elif s == -1 and pos == 1:
             cash, size, pos = size * c * (1 - f), 0.0, 0
         walk.append(cash + size * c)
-    position, equity, last, got = 0, 100.0, None, []
+    key = "strategy string, venue string, symbol string"
+    state = spark.createDataFrame([("s", "v", "A", 0, 100.0)], f"{key}, position int, holding double")
+    at = [dt.datetime(2024, 3, 1) + dt.timedelta(minutes=i) for i in range(90)]
+    # Blocks of four rows, so that a batch of one book is reduced in many places.
+    blocks = SeriesLayout(keys=ledger.BOOK_KEYS, order="bar_ts", block_rows=4, bucket_seconds=600)
     for lo, hi in [(0, 17), (17, 60), (60, 90)]:
-        rows = pd.DataFrame({"signal": pd.array(signals[lo:hi], dtype="Int64"), "close": closes[lo:hi]})
-        p, eq, close = advance_book(rows, position, equity, last, f)
-        got.extend(eq.tolist())
-        position, equity, last = int(p[-1]), float(eq[-1]), float(close[-1])
-    assert np.allclose(got, walk, rtol=1e-12)
+        rows = spark.createDataFrame([("s", "v", "A", at[i], closes[i], signals[i]) for i in range(lo, hi)], f"{key}, bar_ts timestamp_ntz, close double, signal int")
+        now = ledger.continued_books(rows, state, f, layout=blocks).first()
+        assert now.bar_ts == at[hi - 1] and math.isclose(now.holding * (now.close if now.position else 1), walk[hi - 1], rel_tol=1e-12)
+        state = spark.createDataFrame([("s", "v", "A", now.position, now.holding)], state.schema)
 
 
 def test_crossings_match_a_direct_scan():
@@ -81,7 +86,6 @@ def _fold_batches(spark, batches):
 
 
 def test_merged_extremes_equal_a_full_resolution_batch_by_batch(spark):
-    import datetime as dt
 
     # Made-up deliveries for the test: bars arrive in order of arrival time, some are revised,
     # some revisions make the first or last bar invalid, one series never has a valid price,
@@ -113,7 +117,6 @@ def test_merged_extremes_equal_a_full_resolution_batch_by_batch(spark):
 
 
 def test_merged_extremes_on_random_batches(spark):
-    import datetime as dt
 
     # Made-up random deliveries for the test, revisions included, in arrival order.
     rng = random.Random(3)
@@ -133,7 +136,6 @@ def test_merged_extremes_on_random_batches(spark):
 
 
 def test_state_lookup_reads_the_previous_batch_and_falls_back_to_the_latest(spark, tmp_path):
-    import datetime as dt
 
     from candlewick.streaming import feeds
 
