@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from candlewick.functions.columns import within_tolerance
 from candlewick.functions.series import SeriesLayout
 from candlewick.operators import ledger as led
+from candlewick.operators.delays import with_next_bar
 from candlewick.plans.prices import INITIAL_CASH, VALID_BARS_SQL, valid_bars
 from candlewick.sources.tables import SIGNAL_FEED, read_table
 
@@ -112,6 +113,21 @@ def trade_blotter(spark: SparkSession, data_dir: str, fee: float = REPORT_FEE, l
     )
 
 
+def signal_delay_cost(spark: SparkSession, data_dir: str, layout: SeriesLayout | None = None) -> DataFrame:
+    """What each trade loses because its signal comes out after the price that the ledger fills it at.
+
+    The real fill is the close of the first valid bar that ends after the signal came out; ``cost`` is the fraction lost, negative for a gain.
+    """
+    trades = _ledger(spark, data_dir, 0.0, layout).filter(F.col("trade") != 0)
+    side = F.when(F.col("trade") == 1, F.lit("buy")).otherwise(F.lit("sell"))
+    trades = trades.select(*BOOK, "bar_ts", side.alias("side"), F.col("fill_price").alias("price"))
+    emitted = trades.join(signals(spark, data_dir).select(*BOOK, "bar_ts", "emitted_at"), [*BOOK, "bar_ts"])
+    change = F.col("next_price") / F.col("price") - 1
+    return with_next_bar(emitted, valid_bars(spark, data_dir), "emitted_at").select(
+        *BOOK, "bar_ts", "side", "price", F.col("next_ts").alias("fill_ts"), F.col("next_price").alias("fill_price"),
+        F.when(F.col("side") == "buy", change).otherwise(-change).alias("cost"))
+
+
 def signal_backtest_summary(spark: SparkSession, data_dir: str, fee: float = REPORT_FEE,
                             layout: SeriesLayout | None = None) -> DataFrame:
     """Per book: bars, buys, sells, fees paid and the final position and equity of the ledger."""
@@ -256,6 +272,18 @@ SELECT strategy, venue, symbol, bar_ts, fee,
 FROM ({ledger_walk_sql(REPORT_FEE)})
 """
 
+SIGNAL_DELAY_COST_SQL = f"""
+WITH t AS (
+  SELECT w.strategy, w.venue, w.symbol, w.bar_ts, w.trade, w.close AS price, s.emitted_at
+  FROM ({ledger_walk_sql(0.0)}) w
+  JOIN (SELECT strategy, venue, symbol, bar_ts, max(emitted_at) AS emitted_at FROM signal_feed GROUP BY ALL) s USING (strategy, venue, symbol, bar_ts)
+  WHERE w.trade <> 0
+)
+SELECT t.strategy, t.venue, t.symbol, t.bar_ts, CASE WHEN trade = 1 THEN 'buy' ELSE 'sell' END AS side, price, b.ts AS fill_ts, b.close AS fill_price,
+       trade * (b.close / price - 1) AS cost
+FROM t ASOF LEFT JOIN ({VALID_BARS_SQL}) b ON t.venue = b.venue AND t.symbol = b.symbol AND t.emitted_at - INTERVAL 1 MINUTE < b.ts
+"""
+
 TRADE_BLOTTER_SQL = f"""
 SELECT strategy, venue, symbol, bar_ts, CASE WHEN trade = 1 THEN 'buy' ELSE 'sell' END AS side,
        close AS price, units, units * close AS notional, fee, cash AS cash_after

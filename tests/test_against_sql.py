@@ -6,7 +6,7 @@ import pytest
 
 from candlewick.functions.series import SeriesLayout
 from candlewick.operators import crossover
-from candlewick.plans import archives, books, history, ingest, prices, quality, strategies, sweep
+from candlewick.plans import archives, books, history, ingest, markets, prices, quality, strategies, sweep
 from tests.compare import assert_same_rows
 from tests.conftest import duck_over
 
@@ -61,6 +61,8 @@ PAIRS = {
     "daily_ohlcv": (history.daily_ohlcv, history.DAILY_OHLCV_SQL),
     "rolling_quantile_bands": (strategies.rolling_quantile_bands, strategies.ROLLING_QUANTILE_BANDS_SQL),
     "stop_loss_backtest": (strategies.stop_loss_backtest, strategies.STOP_LOSS_BACKTEST_SQL),
+    "rotation_backtest": (markets.rotation_backtest, markets.ROTATION_BACKTEST_SQL),
+    "signal_delay_cost": (books.signal_delay_cost, books.SIGNAL_DELAY_COST_SQL),
     "archive_checksums": (archives.archive_checksums, archives.ARCHIVE_CHECKSUMS_SQL),
     "invalid_param_sets": (sweep.invalid_param_sets, sweep.INVALID_PARAM_SETS_SQL),
     "strategy_param_sweep": (sweep.strategy_param_sweep, sweep.STRATEGY_PARAM_SWEEP_SQL),
