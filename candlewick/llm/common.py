@@ -37,8 +37,8 @@ def free_name(df: DataFrame, base: str) -> str:
 def staged(df: DataFrame, name: str) -> DataFrame:
     """The rows written as Parquet to shared storage and read back, so that they are computed once.
 
-    Files go to a new folder under ``spark.checkpoint.dir``, or under the warehouse where that is
-    unset. Losing an executor loses none of them. Whoever runs the job clears the folder later.
+    Files go to a new folder under ``spark.checkpoint.dir``; only a local session may leave that unset and
+    uses its warehouse folder then. Losing an executor loses none of them. Whoever runs the job clears the folder later.
     """
     spark = df.sparkSession
     path = f"{shared_root(spark)}/{name}-{uuid.uuid4().hex}"
@@ -48,4 +48,6 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 
 def shared_root(spark: SparkSession) -> str:
     value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    if not value and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     return (value or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
