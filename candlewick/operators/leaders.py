@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions.joins import join_lookup
-from candlewick.functions.numbering import every_part, numbered
+from candlewick.operators.numbering import every_part, numbered
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 

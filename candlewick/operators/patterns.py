@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.joins import join_lookup
-from candlewick.functions.numbering import every_part, numbered
 from candlewick.functions.series import BLK, RN, SeriesLayout
+from candlewick.operators.numbering import every_part, numbered
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 

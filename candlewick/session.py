@@ -79,12 +79,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def output_root(spark: SparkSession) -> str:
     """Shared folder for files a job writes as part of its result (exports, staged tables).
 
-    ``spark.checkpoint.dir`` when the cluster names one, else the session's warehouse folder,
-    which on a cluster is shared storage as well.
+    :func:`checkpoint_root`; only a local session without that setting uses its warehouse folder instead.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
-    if not value:
-        value = spark.conf.get("spark.sql.warehouse.dir")
-    if value.startswith("file:"):
-        value = value[len("file:"):]
-    return value.rstrip("/")
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    local = spark.sparkContext.master.startswith("local")
+    value = spark.conf.get("spark.sql.warehouse.dir") if local and not named else checkpoint_root(spark)
+    return value.removeprefix("file:").rstrip("/")
