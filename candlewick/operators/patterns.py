@@ -106,8 +106,12 @@ def similar_past(prices: DataFrame, width: int = 1440, group: int = 64, layout:
     keys' order. Series that are shorter or end in a flat stretch have no row, and neither do those without a candidate.
     ``group`` is the number of patterns that a task compares with a block of rows.
     """
-    last = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(epoch)))
-    latest = prices.select(*keys, epoch, price).withColumn("place", last).where(F.col("place") <= width).groupBy(*keys).agg(
+    # Days that hold any of a series' last rows are known from the days' row counts, so only those days are put in order.
+    day, later = F.floor(F.col(epoch) / 86_400), Window.partitionBy(*keys).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = prices.groupBy(*keys, day.alias("day")).agg(F.count("*").alias("rows")).withColumn("after", F.coalesce(F.sum("rows").over(later), F.lit(0)))
+    recent = join_lookup(prices.select(*keys, epoch, price, day.alias("day")), days.where(F.col("after") < width), [*keys, "day"], "left_semi")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(epoch)))
+    latest = recent.withColumn("place", place).where(F.col("place") <= width).groupBy(*keys).agg(
         F.min(epoch).alias("before"), F.sort_array(F.collect_list(F.struct(epoch, price))).alias("p"))
     latest = latest.where((F.size("p") == width) & (F.array_min(f"p.{price}") < F.array_max(f"p.{price}")))
     ids = numbered(prices, keys, group)
