@@ -84,7 +84,6 @@ def leading_series(prices: DataFrame, lags: int = 60, least: int = 1440, step: i
     cases = total.where((n >= least) & (own > EQUAL * n * xx) & (lead > EQUAL * n * yy)).select(
         "id", "leader", "lag", n.cast("bigint").alias("n"), ((n * xy - x * y) / F.sqrt(own) / F.sqrt(lead)).alias("correlation"))
     cases = cases.withColumn("strength", F.abs("correlation") * F.sqrt("n"))
-    # The strongest of each leader's lags first, so that little is left to compare by series.
     best = cases.groupBy("id").agg(F.max("strength").alias("best"))
     won = join_lookup(cases, best, ["id"]).where(F.col("strength") >= F.col("best") * (1 - TIE)).groupBy("id").agg(
         F.min(F.struct("lag", "leader", "n", "correlation")).alias("won"))
