@@ -34,6 +34,15 @@ def free_name(df: DataFrame, base: str) -> str:
     return base
 
 
+def shuffled(df: DataFrame) -> DataFrame:
+    """The table marked to be joined by sorting both sides, so that it never goes whole through the driver.
+
+    Spark's estimate of a table's size leaves out the rows that an explode adds and how well files are
+    compressed. It would broadcast a table far too large for that.
+    """
+    return df.hint("merge")
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """The rows written as Parquet to shared storage and read back, so that they are computed once.
 

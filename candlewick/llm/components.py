@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.llm.common import staged
+from candlewick.llm.common import shuffled, staged
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -31,13 +31,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _hook_larger(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
     least = both.groupBy("node").agg(F.min("root").alias("least"))
-    return (both.join(least, "node").where("root > node")
+    return (both.join(shuffled(least), "node").where("root > node")
             .select(F.col("root").alias("node"), F.least("node", "least").alias("root")).distinct())
 
 
 def _hook_smaller(edges: DataFrame) -> DataFrame:
     least = edges.groupBy("node").agg(F.min("root").alias("least"))
-    moved = edges.join(least, "node").where("root != least").select(F.col("root").alias("node"), F.col("least").alias("root"))
+    moved = edges.join(shuffled(least), "node").where("root != least").select(F.col("root").alias("node"), F.col("least").alias("root"))
     return moved.unionByName(least.withColumnRenamed("least", "root")).distinct()
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from xxhash import xxh64_intdigest
 
-from candlewick.llm.common import staged
+from candlewick.llm.common import shuffled, staged
 from candlewick.llm.components import connected_components
 
 HASH_SEED = 42
@@ -78,7 +78,7 @@ def _verified(index: DataFrame, distance: int) -> DataFrame:
     """Pairs of different fingerprints that share an index key and are close enough."""
     a, b = index.select(F.col("fp").alias("a"), "key"), index.select(F.col("fp").alias("b"), "key")
     near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance)
-    return a.join(b, (a.key == b.key) & near).select("a", "b")
+    return a.join(shuffled(b), (a.key == b.key) & near).select("a", "b")
 
 
 def similar_pairs(distinct: DataFrame, distance: int = 3, crowded: int = 1000) -> DataFrame:
@@ -103,9 +103,9 @@ def similar_pairs(distinct: DataFrame, distance: int = 3, crowded: int = 1000) -
     bit = F.element_at(F.lit([_mask(run) for run in runs]), F.col("run") + 1).bitwiseXOR(F.col("mask"))
     members = crowds.select("run", "mask", F.explode(F.array("value", F.col("value").bitwiseOR(bit))).alias("value"))
     finer = F.transform(F.element_at(F.array(*map(F.lit, rest)), F.col("run") + 1), lambda m: _key(m.bitwiseOR(F.col("mask")), F.col("fp")))
-    dense = by_run.join(members, ["run", "value"]).select("fp", F.explode(finer).alias("key"))
+    dense = by_run.join(shuffled(members), ["run", "value"]).select("fp", F.explode(finer).alias("key"))
 
-    sparse = index.join(crowds.select(_key(F.col("mask"), F.col("value")).alias("key")), "key", "left_anti")
+    sparse = index.join(shuffled(crowds.select(_key(F.col("mask"), F.col("value")).alias("key"))), "key", "left_anti")
     return _verified(sparse, distance).unionByName(_verified(dense, distance)).distinct()
 
 
@@ -119,6 +119,6 @@ def near_duplicate_groups(fingerprinted: DataFrame, key: str = "doc_id", fingerp
     rows = fingerprinted.drop(component)
     classes = staged(rows.groupBy(F.col(fingerprint).alias("node")).agg(F.min(key).alias("least")), "fingerprints")
     roots = connected_components(similar_pairs(classes.select("node"), distance, crowded))
-    grouped = classes.join(roots, "node", "left").select("node", "least", F.coalesce("root", "node").alias("root"))
-    named = grouped.select("node", "root").join(grouped.groupBy("root").agg(F.min("least").alias(component)), "root")
-    return rows.join(named.select(F.col("node").alias(fingerprint), component), fingerprint, "left").select(*rows.columns, component)
+    grouped = classes.join(shuffled(roots), "node", "left").select("node", "least", F.coalesce("root", "node").alias("root"))
+    named = grouped.select("node", "root").join(shuffled(grouped.groupBy("root").agg(F.min("least").alias(component))), "root")
+    return rows.join(shuffled(named.select(F.col("node").alias(fingerprint), component)), fingerprint, "left").select(*rows.columns, component)

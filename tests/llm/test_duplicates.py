@@ -28,6 +28,13 @@ def test_pairs_equal_brute_force(spark, distance, crowded):
     assert sorted((r.a, r.b) for r in got) == [(a, b) for i, a in enumerate(values) for b in values[i + 1:] if apart(a, b) <= distance]
 
 
+def test_no_table_of_links_is_broadcast(spark, capsys):
+    values = spark.createDataFrame([(i, i << 8 * i) for i in range(7)], "doc_id long, fingerprint long")
+    for result in (similar_pairs(values.select("fingerprint")), near_duplicate_groups(values), connected_components(values)):
+        result.explain()
+        assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_simhash_of_a_long_text_is_summed_in_blocks():
     text = " ".join(str(i % 977) for i in range(5000))
     assert simhash(text, 3, block=7) == simhash(text, 3) and simhash(text.upper() + " A", 3) == simhash(text + " a", 3)
