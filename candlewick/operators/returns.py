@@ -6,11 +6,18 @@ Inputs are valid bars (see :func:`candlewick.operators.bars.valid_bars`): one ro
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions.columns import checked_price, within_tolerance
-from candlewick.functions.series import RN, SeriesLayout
+from candlewick.functions.series import OWN, RN, SeriesLayout
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEFAULT_LAYOUT = SeriesLayout()
 
@@ -51,29 +58,52 @@ def log_returns(bars: DataFrame, layout: SeriesLayout | None = None, price: str
     return lay.settle(df).select(*lay.keys, lay.order, price, "returns_log")
 
 
+def trailing_deviations(values: np.ndarray, window: int) -> np.ndarray:
+    """Sample standard deviation of the last ``window`` values at each place; without meaning before there are as many.
+
+    Values are cut into chunks of ``window``. Each window is the end of one chunk and the start of the next, whose
+    deviations are gathered running back and forth from the cut, in all chunks at once. The cost doesn't grow
+    with the width, and nothing is ever subtracted, so long series lose no digits.
+    """
+    chunks = np.zeros((-(-len(values) // window), window))
+    chunks.reshape(-1)[:len(values)] = values
+    new = np.arange(1, window + 1)[:, None]
+
+    def gathered(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        means, squares = np.empty(rows.shape), np.empty(rows.shape)
+        mean = total = np.zeros(rows.shape[1])
+        for i, row in enumerate(rows):
+            step = row - mean
+            mean = mean + step / (i + 1)
+            total = total + step * (row - mean)
+            means[i], squares[i] = mean, total
+        return means, squares
+
+    mean, squares = gathered(chunks.T)
+    old_mean, old_squares = (np.pad(part[::-1][1:, :-1], ((0, 1), (1, 0))) for part in gathered(chunks.T[::-1]))
+    squares = squares + old_squares + (mean - old_mean) ** 2 * new * (window - new) / window
+    return np.sqrt(squares / (window - 1)).T.reshape(-1)[:len(values)]
+
+
 def rolling_volatility(bars: DataFrame, window: int = 1440, layout: SeriesLayout | None = None, price: str = "close") -> DataFrame:
     """Sample standard deviation of the last ``window`` log returns; NULL until that many rows exist.
 
-    Series are cut into chunks of ``window`` rows. Each window is the end of one chunk and the start of the
-    next, whose deviations are gathered running back and forth from the cut. The cost doesn't grow with the
-    width, and nothing is ever subtracted, so long series lose no digits.
+    Each block of a series is put in order once and goes through :func:`trailing_deviations`.
     """
     if window < 2:
         raise ValueError("a deviation takes at least two rows")
-    df, lay = with_previous_price(bars, _layout(layout).with_halo(window), price)
-    df = df.withColumn("_r", log_return_expr(price)).withColumn("_chunk", F.floor(F.col(RN) / window))
-    chunk = Window.partitionBy(*lay.part_cols, "_chunk")
-    parts = {f"_{name}_{f}": agg("_r").over(chunk.orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
-             for name, order in (("new", F.asc(RN)), ("old", F.desc(RN)))
-             for f, agg in (("mean", F.avg), ("var", F.var_pop))}
-    df = df.withColumns(parts)
-    df = df.withColumns({c: lay.lag(c, window - 1) for c in parts if c.startswith("_old")})
-    new = F.pmod(F.col(RN), F.lit(window)) + 1
-    old = window - new
-    squares = (new * F.col("_new_var") + F.when(old == 0, 0.0).otherwise(
-        old * F.col("_old_var") + F.pow(F.col("_new_mean") - F.col("_old_mean"), 2) * new * old / window))
-    df = df.withColumn("volatility", F.when(F.col(RN) >= window - 1, F.sqrt(squares / (window - 1))))
-    return lay.settle(df).select(*lay.keys, lay.order, price, "volatility")
+    lay = _layout(layout).with_halo(window)
+    names = [*lay.keys, lay.order, price]
+    rows = lay.arrange(bars.select(*lay.keys, lay.order, checked_price(price).alias(price)))
+    schema = ", ".join([*(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in names), "volatility double"])
+
+    def run(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values(RN)
+        # The first row has no return: it starts the series, or only serves the next one.
+        found = trailing_deviations(np.diff(np.log(block[price].to_numpy(float)), prepend=np.log(block[price].iloc[0])), window)
+        return block[names].assign(volatility=np.where(block[RN] >= window - 1, found, np.nan))[block[OWN]]
+
+    return rows.groupBy(*lay.part_cols).applyInPandas(run, schema)
 
 
 def buy_hold_curve(bars: DataFrame, initial_cash: float = 100.0, layout: SeriesLayout | None = None, price: str = "close") -> DataFrame:

@@ -40,6 +40,19 @@ def test_volatility_is_as_accurate_late_as_early(spark):
     assert np.allclose(got[2200:], 1e-6 * np.sqrt(100 / 99), rtol=1e-8, atol=0)
 
 
+def test_volatility_puts_a_block_in_order_once(spark, capsys):
+    """Each further sort or window over the blocks would hold their rows in memory again."""
+    bars = series(spark, 100, F.lit(1.0))
+
+    def steps(rows):
+        rows.explain()
+        plan = capsys.readouterr().out
+        return plan.count("Sort ["), plan.count("Window [")
+
+    sorts, windows = steps(BLOCKS.with_halo(50).arrange(bars))
+    assert steps(rolling_volatility(bars, 50, BLOCKS)) == (sorts + 1, windows)
+
+
 def test_empty_series_and_bad_widths(spark):
     none = series(spark, 0, F.lit(1.0))
     assert rolling_volatility(none, 50).count() == 0 and walk_forward(none, [3, 7]).count() == 0
