@@ -11,7 +11,7 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm.common import free_name, staged
+from candlewick.llm.common import free_name, shuffled, staged
 from candlewick.llm.host_quality import judge_documents
 from candlewick.llm.line_dedup import remove_repeated_lines
 from candlewick.llm.mixing import mix_sources
@@ -69,7 +69,7 @@ def simhash_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     groups = near_duplicate_groups(hashed, key="own", distance=3)
     firsts = groups.where(F.col("own") == F.col("component_id")).select("own").distinct()
     name = free_name(docs, "own")
-    kept = docs.withColumn(name, own).join(firsts.withColumnRenamed("own", name), name)
+    kept = docs.withColumn(name, own).join(shuffled(firsts.withColumnRenamed("own", name)), name)
     return kept.dropDuplicates([name]).select(*docs.columns)
 
 

@@ -26,6 +26,11 @@ def result(stage, spark, docs):
     return sorted(((r.doc_id, r.text) for r in out.collect()), key=repr)
 
 
+def test_documents_of_near_duplicate_groups_are_not_broadcast(spark, docs, capsys):
+    pipeline.simhash_dedup(spark, docs, "").explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_quality_rules_drop_short_texts(spark, docs):
     assert result(pipeline.quality_rules, spark, docs) == sorted([(1, GOOD), (2, GOOD + "\nnew end"), (3, OTHER), (3, OTHER), (4, OTHER)], key=repr)
 
