@@ -66,16 +66,17 @@ def chance_of_overfitting(bars: DataFrame, widths: Sequence[int], layout: Series
     names = ", ".join(f"`{k}` {rows.schema[k].dataType.simpleString()}" for k in keys)
 
     def run(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
-        found = span_growths(block, every, price, "part")
-        return found.drop(columns="hold").assign(**dict(zip(keys, key)))
+        return span_growths(block, every, price, "part").drop(columns="hold").assign(**dict(zip(keys, key)))
 
-    growths = rows.groupBy(*keys, BLK).applyInPandas(run, f"part int, fast int, slow int, own double, {names}")
-    growths = growths.groupBy(*keys, "part", "fast", "slow").agg(F.sum("own").alias("own"))
+    def add_up(key: tuple, found: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"part": key[-1:], "own": [found["own"].sum()]}).assign(**dict(zip(keys, key)))
 
     def judge(key: tuple, found: pd.DataFrame) -> pd.DataFrame:
-        matrix = found.pivot(index="part", columns=["fast", "slow"], values="own").sort_index(axis=1).reindex(range(parts), fill_value=0.0)
-        overfit, loss = judge_splits(matrix.to_numpy())
-        return pd.DataFrame([[*key, overfit, loss]])
+        growths = np.zeros((parts, len(found["own"].iloc[0])))
+        growths[found["part"]] = np.stack(found["own"])
+        return pd.DataFrame([[*key, *judge_splits(growths)]])
 
-    # One row per part and pair of widths: a bounded group, however long the series.
+    schema = f"part int, own array<double>, {names}"
+    growths = rows.groupBy(*keys, BLK).applyInPandas(run, schema).groupBy(*keys, "part").applyInPandas(add_up, schema)
+    # One array per part: a bounded group, however long the series.
     return growths.groupBy(*keys).applyInPandas(judge, f"{names}, overfit_share double, loss_share double")

@@ -1,8 +1,9 @@
 """Search of very many crossover strategies, judged on the month after the one they won.
 
-A strategy is a pair of widths. A task takes one block of consecutive bars, compares all means with each other
-a few hundred rows at a time, and returns the growth of each pair in each month. What follows is
-ordinary grouping: the best pair of a month by series, and the growth of that pair a month later.
+A strategy is a pair of widths. A task takes one block of consecutive bars and returns the growth of all pairs in
+each month as one array. Means move slowly, so most pairs keep their order over a stretch of bars: the lowest and
+highest value of each mean there settle them at once, and only the others are compared row by row. What
+follows is grouping by month: the best pair of one, and the growth of that pair in the next.
 """
 
 from __future__ import annotations
@@ -13,65 +14,87 @@ from typing import Sequence
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from candlewick.functions.series import BLK, OWN, RN, SeriesLayout
 from candlewick.operators.sweep import BILLION, above, exact_rows, running_totals
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Rows compared at once, so that all means of them stay in a core's cache.
-TILE = 512
+# Consecutive rows over which pairs are first compared by the range of their means.
+STRETCH = 32
+# Rows whose means are held at once.
+TILE = 1 << 13
 # Means closer than this, relatively, are compared by their exact sums.
 CLOSE = 1e-14
 # Growths closer than this, relatively, are a tie.
 TIE = 1e-9
-# All pairs over a bar cost far more than moving it, so blocks are short.
-SEARCH_LAYOUT = SeriesLayout(block_rows=1 << 15)
+SEARCH_LAYOUT = SeriesLayout(block_rows=1 << 16)
 
 
-def longs(totals: Sequence[np.ndarray], number: np.ndarray, widths: np.ndarray, start: int, end: int):
-    """For each width but the last: where its mean is above that of each wider one.
+def sliding_means(totals: Sequence[np.ndarray], number: np.ndarray, widths: np.ndarray, start: int, rows: int) -> np.ndarray:
+    """The mean of each width (a row) at each of the rows from ``start``, as seen two rows earlier.
 
-    Yields arrays of (wider widths, rows) for the rows from ``start`` to ``end``, as seen two rows earlier: an
-    order follows one row after the comparison and earns from the next one on.
+    An order follows one row after the comparison and earns from the next one on. Rows after the last
+    one repeat it. A missing mean is infinite: above all others and below none, so its pairs stay out of the market.
     """
-    upto = np.maximum(np.arange(start, end) - 1, 0)
-    back = np.maximum(upto - widths[:, None], 0)
-    units, nano, atto = ((total[upto] - total[back]).astype(float) for total in totals)
-    means = (units + (nano + atto / BILLION) / BILLION) / widths[:, None]
-    # A missing mean is above all others and below none, so its pairs stay out of the market.
-    means[number[start:end] - 1 < widths[:, None]] = np.inf
-    high, low = means * (1 + CLOSE), means * (1 - CLOSE)
+    upto = np.clip(np.arange(start, start + rows) - 1, 0, len(number) - 1)
+    first = start - 1 - int(widths[-1])
+    reach = np.clip(np.arange(first, first + int(widths[-1]) + rows), 0, len(number) - 1)
+    # The finer parts of most prices are zero throughout.
+    parts = [(total[upto], total[reach], unit) for total, unit in zip(totals, (1, 1 / BILLION, 1 / BILLION**2)) if total[-1]]
+    means = np.zeros((len(widths), rows))
+    for mean, width in zip(means, widths):
+        back = int(widths[-1] - width)
+        for now, earlier, unit in parts:
+            mean += (now - earlier[back:back + rows]).astype(float) * unit
+        mean /= width
+        mean[:max(int(width + 1 - number[start]), 0)] = np.inf
+    return means
+
+
+def pair_growths(totals: Sequence[np.ndarray], number: np.ndarray, logs: np.ndarray, widths: np.ndarray, start: int, end: int) -> np.ndarray:
+    """Log growth of each pair over the rows from ``start`` to ``end``, in order of the fast width, then the slow one."""
+    count = -(-(end - start) // STRETCH)
+    earned = np.pad(logs[start:end], (0, count * STRETCH - (end - start))).reshape(count, STRETCH)
+    means = sliding_means(totals, number, widths, start, count * STRETCH).reshape(len(widths), count, STRETCH)
+    stretches = means.reshape(-1, STRETCH)
+    low, high, whole = means.min(axis=2), means.max(axis=2), earned.sum(axis=1)
+    surely_low, surely_high = low * (1 - CLOSE), high * (1 + CLOSE)
+    growths = []
     for i in range(len(widths) - 1):
-        long, maybe = means[i] > high[i + 1:], means[i] > low[i + 1:]
-        if np.count_nonzero(long) != np.count_nonzero(maybe):
-            j, t = np.nonzero(long != maybe)
-            fast = [total[upto[t]] - total[back[i, t]] for total in totals]
-            slow = [total[upto[t]] - total[back[i + 1 + j, t]] for total in totals]
-            long[j, t] = above(fast, int(widths[i]), slow, widths[i + 1 + j])
-        yield long
+        above_all = low[i] > surely_high[i + 1:]
+        growth = above_all @ whole
+        mixed = np.flatnonzero((high[i] > surely_low[i + 1:]) != above_all)
+        if len(mixed):
+            j, s = np.divmod(mixed, count)
+            fast, slow = means[i].take(s, axis=0), stretches.take((i + 1) * count + mixed, axis=0)
+            long, maybe = fast > slow * (1 + CLOSE), fast > slow * (1 - CLOSE)
+            if np.count_nonzero(long) != np.count_nonzero(maybe):
+                n, t = np.nonzero(long != maybe)
+                upto = np.clip(start + s[n] * STRETCH + t - 1, 0, len(number) - 1)
+                sums = [[total[upto] - total[np.maximum(upto - w, 0)] for total in totals] for w in (widths[i], widths[i + 1 + j[n]])]
+                long[n, t] = above(sums[0], int(widths[i]), sums[1], widths[i + 1 + j[n]])
+            growth += np.bincount(j, np.vecdot(long.astype(float), earned.take(s, axis=0)), len(growth))
+        growths.append(growth)
+    return np.concatenate(growths)
 
 
 def span_growths(rows: pd.DataFrame, widths: np.ndarray, price: str, span: str = "month") -> pd.DataFrame:
-    """Log growth of each pair (``own``) and of holding (``hold``) in each month, or other span, of the block's own rows."""
+    """Log growth of all pairs (``own``, an array) and of holding (``hold``) in each month, or other span, of the block's own rows."""
     rows = rows.sort_values(RN)
     number, close, month = (rows[c].to_numpy() for c in (RN, price, span))
     logs = np.where(number > 0, np.log(close / np.concatenate([close[:1], close[:-1]])), 0.0)
     totals = running_totals(rows, int(widths[-1]))
     mine = np.flatnonzero(rows[OWN].to_numpy())
-    fast, slow = np.triu_indices(len(widths), 1)
     found = []
     for value in np.unique(month[mine]):
         here = mine[month[mine] == value]
-        growth = np.zeros(len(fast))
-        for start in range(here[0], here[-1] + 1, TILE):
-            end = min(start + TILE, here[-1] + 1)
-            growth += np.concatenate([long @ logs[start:end] for long in longs(totals, number, widths, start, end)])
-        found.append(pd.DataFrame({span: value, "fast": widths[fast], "slow": widths[slow], "own": growth, "hold": logs[here].sum()}))
-    return pd.concat(found) if found else pd.DataFrame(columns=[span, "fast", "slow", "own", "hold"])
+        start, end = here[0], here[-1] + 1
+        growth = sum(pair_growths(totals, number, logs, widths, at, min(at + TILE, end)) for at in range(start, end, TILE))
+        found.append((value, growth, logs[here].sum()))
+    return pd.DataFrame(found, columns=[span, "own", "hold"])
 
 
 def walk_forward(bars: DataFrame, widths: Sequence[int], layout: SeriesLayout | None = None,
@@ -88,23 +111,23 @@ def walk_forward(bars: DataFrame, widths: Sequence[int], layout: SeriesLayout |
     rows = exact_rows(bars, lay, price)
     at = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col(ts) / 86_400_000_000).cast("int"))
     rows = rows.withColumn("month", (F.year(at) * 12 + F.month(at) - 1).cast("int")).drop(ts)
-    schema = StructType([*(rows.schema[k] for k in keys), *(StructField(n, IntegerType()) for n in ("month", "fast", "slow")),
-                         *(StructField(n, DoubleType()) for n in ("own", "hold"))])
+    names = ", ".join(f"`{k}` {rows.schema[k].dataType.simpleString()}" for k in keys)
+    fast, slow = (every[i] for i in np.triu_indices(len(every), 1))
 
     def run(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
-        found = span_growths(block, every, price)
-        for i, name in enumerate(keys):
-            found.insert(i, name, key[i])
-        return found
-
-    growths = rows.groupBy(*keys, BLK).applyInPandas(run, schema).groupBy(*keys, "month", "fast", "slow").agg(
-        F.sum("own").alias("own"), F.sum("hold").alias("hold"))
-    later = Window.partitionBy(*keys, "fast", "slow").orderBy("month")
-    followed = growths.select("*", *[F.lead(c).over(later).alias(f"next_{c}") for c in ("month", "own", "hold")])
-    best = F.max("own").over(Window.partitionBy(*keys, "month"))
-    first = followed.withColumn("best", best).where(F.col("own") >= F.col("best") + np.log1p(-TIE)).groupBy(*keys, "month").agg(
-        F.min(F.struct("fast", "slow", "own", "next_month", "next_own", "next_hold")).alias("won"))
-    return first.where("won.next_month = month + 1").select(
-        *keys, F.make_date(F.floor(F.col("won.next_month") / 12).cast("int"), F.col("won.next_month") % 12 + 1, F.lit(1)).alias("month"),
-        "won.fast", "won.slow", F.exp("won.own").alias("train_growth"), F.exp("won.next_own").alias("test_growth"),
-        F.exp("won.next_hold").alias("hold_growth"))
+        return span_growths(block, every, price).assign(**dict(zip(keys, key)))
+
+    def judge(key: tuple, found: pd.DataFrame) -> pd.DataFrame:
+        now = found["month"] == key[-1]
+        if now.all() or not now.any():
+            return pd.DataFrame()
+        train, test = found["own"][~now].sum(), found["own"][now].sum()
+        won = (train >= train.max() + np.log1p(-TIE)).argmax()
+        return pd.DataFrame([[*key, fast[won], slow[won], *np.exp([train[won], test[won], found["hold"][now].sum()])]])
+
+    growths = rows.groupBy(*keys, BLK).applyInPandas(run, f"month int, own array<double>, hold double, {names}")
+    # A month is judged by itself and chooses the pair for the next one.
+    judged = growths.withColumn("judged", F.explode(F.array("month", F.col("month") + 1))).groupBy(*keys, "judged").applyInPandas(
+        judge, f"{names}, judged int, fast int, slow int, train_growth double, test_growth double, hold_growth double")
+    return judged.select(*keys, F.make_date(F.floor(F.col("judged") / 12).cast("int"), F.col("judged") % 12 + 1, F.lit(1)).alias("month"),
+                         "fast", "slow", "train_growth", "test_growth", "hold_growth")

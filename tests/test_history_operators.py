@@ -4,6 +4,7 @@ from datetime import date
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,8 @@ from candlewick.operators.overfitting import chance_of_overfitting
 from candlewick.operators.quantiles import loss_limits, loss_summaries, rolling_quantiles, trailing_loss_limits
 from candlewick.operators.resampling import resampled_equity
 from candlewick.operators.returns import rolling_volatility
-from candlewick.operators.walk_forward import walk_forward
+from candlewick.operators.sweep import PARTS
+from candlewick.operators.walk_forward import span_growths, walk_forward
 
 BLOCKS = SeriesLayout(block_rows=700)
 
@@ -53,6 +55,23 @@ def test_volatility_puts_a_block_in_order_once(spark, capsys):
     assert steps(rolling_volatility(bars, 50, BLOCKS)) == (sorts + 1, windows)
 
 
+@pytest.mark.parametrize("span", ["month"])
+def test_growths_of_all_pairs_are_one_array_a_span(span):
+    """Made-up prices in cents with flat stretches, so that many means cross and some are equal."""
+    cents = 5000 + np.cumsum(np.random.default_rng(4).integers(-3, 4, 3000) * (np.arange(3000) % 500 > 150))
+    widths = np.array([2, 5, 40, 130])
+    rows = pd.DataFrame({"_rn": np.arange(3000), "_own": np.arange(3000) >= 700, "close": cents / 100, span: np.arange(3000) // 1100})
+    rows = rows.assign(**dict(zip(PARTS, [cents // 100, cents % 100 * 10_000_000, 0])))
+    got = span_growths(rows, widths, "close", span)
+    total, logs = np.concatenate([[0], np.cumsum(cents)]), np.diff(np.log(cents), prepend=np.log(cents[0]))
+    for value, own, hold in got.itertuples(index=False):
+        here = np.flatnonzero(rows["_own"] & (rows[span] == value))
+        earned = [logs[here][(total[here - 1] - total[here - 1 - f]) * s > (total[here - 1] - total[here - 1 - s]) * f].sum()
+                  for f, s in combinations(widths, 2)]
+        assert np.allclose(own, earned, rtol=0, atol=1e-12) and hold == pytest.approx(logs[here].sum())
+    assert got[span].tolist() == [0, 1, 2]
+
+
 def test_empty_series_and_bad_widths(spark):
     none = series(spark, 0, F.lit(1.0))
     assert rolling_volatility(none, 50).count() == 0 and walk_forward(none, [3, 7]).count() == 0
