@@ -55,7 +55,7 @@ def test_volatility_puts_a_block_in_order_once(spark, capsys):
     assert steps(rolling_volatility(bars, 50, BLOCKS)) == (sorts + 1, windows)
 
 
-@pytest.mark.parametrize("span", ["month"])
+@pytest.mark.parametrize("span", ["month", "part"])
 def test_growths_of_all_pairs_are_one_array_a_span(span):
     """Made-up prices in cents with flat stretches, so that many means cross and some are equal."""
     cents = 5000 + np.cumsum(np.random.default_rng(4).integers(-3, 4, 3000) * (np.arange(3000) % 500 > 150))
