@@ -7,6 +7,7 @@ Inputs are valid bars (see :func:`candlewick.operators.bars.valid_bars`): one ro
 from __future__ import annotations
 
 import sys
+from typing import Sequence
 
 import numpy as np
 import pandas as pd
@@ -116,6 +117,27 @@ def buy_hold_curve(bars: DataFrame, initial_cash: float = 100.0, layout: SeriesL
     return lay.settle(df).select(*lay.keys, lay.order, price, "returns_pct", "cum_return", "equity")
 
 
+def extremes(curve: DataFrame, keys: Sequence[str] = ("venue", "symbol"), ts: str = "ts", value: str = "equity") -> DataFrame:
+    """The rows of a curve that can be the first to reach any height, or any fall from the highest value so far.
+
+    Within a month these are the new highs, the new lows and the new largest falls from the month's own high,
+    whatever came before it. A curve that wavers has few of them.
+    """
+    names = [*keys, ts, value]
+    rows = curve.select(*names, F.year(ts).alias("_year"), F.month(ts).alias("_month"))
+    schema = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in names)
+
+    def run(month: pd.DataFrame) -> pd.DataFrame:
+        month = month.sort_values(ts)
+        values = month[value].to_numpy()
+        high, low = np.maximum.accumulate(values), np.minimum.accumulate(values)
+        fall = np.maximum.accumulate(1 - values / high)
+        new = (high[1:] > high[:-1]) | (low[1:] < low[:-1]) | (fall[1:] > fall[:-1])
+        return month.loc[np.concatenate([[True], new]), names]
+
+    return rows.groupBy(*keys, "_year", "_month").applyInPandas(run, schema)
+
+
 def cum_return_log(bars: DataFrame, layout: SeriesLayout | None = None, price: str = "close") -> DataFrame:
     """Running sum of log returns, ``log_cum``, and the curve it implies, ``exp(log_cum) - 1``."""
     df, lay = with_previous_price(bars, layout, price)

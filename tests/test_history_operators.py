@@ -14,7 +14,7 @@ from candlewick.operators.averages import macd_backtest
 from candlewick.operators.overfitting import chance_of_overfitting
 from candlewick.operators.quantiles import loss_limits, loss_summaries, rolling_quantiles, trailing_loss_limits
 from candlewick.operators.resampling import resampled_equity
-from candlewick.operators.returns import rolling_volatility
+from candlewick.operators.returns import extremes, rolling_volatility
 from candlewick.operators.sweep import PARTS
 from candlewick.operators.walk_forward import span_growths, walk_forward
 
@@ -72,6 +72,18 @@ def test_growths_of_all_pairs_are_one_array_a_span(span):
     assert got[span].tolist() == [0, 1, 2]
 
 
+def test_extremes_hold_the_first_row_of_every_height_and_fall(spark):
+    """A wavering curve over three months; few of its rows are needed to find any drawdown."""
+    bars = series(spark, 12000, 50 * F.exp(F.sin(F.hash("id") % 1000) / 90 + F.sin(F.col("id") / 900) / 5)).withColumnRenamed("close", "equity")
+    whole, few = (df.orderBy("ts").toPandas() for df in (bars, extremes(bars)))
+    assert len(few) < len(whole) / 5
+    falls = [1 - c["equity"] / c["equity"].cummax() for c in (whole, few)]
+    for share in np.linspace(0.01, 1, 40):
+        at = [c["ts"][f >= share * falls[0].max()].iloc[0] for c, f in zip((whole, few), falls)]
+        up = [c["ts"][c["equity"] >= share * whole["equity"].max()].iloc[0] for c in (whole, few)]
+        assert at[0] == at[1] and up[0] == up[1]
+
+
 def test_empty_series_and_bad_widths(spark):
     none = series(spark, 0, F.lit(1.0))
     assert rolling_volatility(none, 50).count() == 0 and walk_forward(none, [3, 7]).count() == 0
