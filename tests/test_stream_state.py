@@ -157,3 +157,25 @@ def test_state_lookup_reads_the_previous_batch_and_falls_back_to_the_latest(spar
     assert feeds._latest_state(spark, str(tmp_path / "none"), previous=feeds.batch_label(0)).count() == 0
     equity = feeds.current_buy_hold_equity(spark, folder).collect()
     assert [(r.symbol, r.equity) for r in equity] == [("A", 100.0)]
+
+
+def test_only_bars_at_the_ends_of_a_series_are_looked_up(spark, tmp_path):
+    """Made-up deliveries: the second batch holds an older delivery of the last bar and one of a bar in between."""
+    from pyspark.sql import functions as F
+
+    from candlewick.sources import bar_table
+    from candlewick.streaming import feeds
+
+    t0, rx0 = dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 2)
+    schema = "venue string, symbol string, ts timestamp_ntz, open double, high double, low double, close double, " \
+             "volume double, trade_count bigint, seq bigint, received_at timestamp_ntz"
+    table, marks = str(tmp_path / "bars"), str(tmp_path / "marks")
+    prior = spark.createDataFrame([], feeds.STATE_SCHEMA)
+    found = []
+    for label, bars in [("b0", [(0, 1.0, 11), (1, 2.0, 12), (2, 3.0, 13)]), ("b1", [(1, 7.0, 20), (2, 8.0, 5)])]:
+        rows = [("v", "A", t0 + dt.timedelta(minutes=m), 1.0, 1.0, 1.0, close, 1.0, 1, k, rx0 + dt.timedelta(seconds=k)) for m, close, k in bars]
+        bar_table.write_batches(spark.createDataFrame(rows, schema), table, F.lit(label))
+        latest = feeds.latest_of_batch(prior, table, marks, label)
+        found.append(sorted((r.ts.minute, r.close) for r in latest.collect()))
+        prior = feeds.merge_extremes(prior, latest).drop("rescan")
+    assert found == [[(0, 1.0), (1, 2.0), (2, 3.0)], [(2, 3.0)]]
