@@ -18,10 +18,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.functions.joins import join_lookup
 from candlewick.functions.series import BLK, RN, SeriesLayout
-from candlewick.operators.sweep import exact_rows
-from candlewick.operators.walk_forward import SEARCH_LAYOUT, TIE, span_growths
+from candlewick.operators.walk_forward import SEARCH_LAYOUT, TIE, block_rows, search_blocks, span_growths
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -50,22 +48,22 @@ def judge_splits(growths: np.ndarray) -> tuple[float, float]:
 
 
 def chance_of_overfitting(bars: DataFrame, widths: Sequence[int], layout: SeriesLayout | None = None, keys: Sequence[str] = ("venue", "symbol"),
-                          ts: str = "ts", price: str = "close", parts: int = PARTS) -> DataFrame:
+                          ts: str = "ts", price: str = "close", parts: int = PARTS, skip_bad: bool = False) -> DataFrame:
     """``overfit_share`` and ``loss_share`` over all splits, for each series with more rows than the widest mean.
 
     Strategies are all pairs of ``widths``. Parts hold consecutive rows, as many in each or one more in the first ones.
+    Copies and bad prices are treated as in :func:`candlewick.operators.walk_forward.packed_bars`.
     """
     every = np.unique(np.array(widths, np.int64))
     lay = (layout or SEARCH_LAYOUT).with_keys(keys).with_order(ts).with_halo(int(every[-1]) + 2)
-    sizes = bars.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > int(every[-1]))
-    rows = join_lookup(exact_rows(bars, lay, price), sizes, keys)
-    size, more, number = F.floor(F.col("_rows") / parts), F.col("_rows") % parts, F.col(RN)
-    long = more * (size + 1)
-    part = F.when(number < long, F.floor(number / (size + 1))).otherwise(more + F.floor((number - long) / F.greatest(size, F.lit(1))))
-    rows = rows.withColumn("part", part.cast("int")).drop("_rows", ts)
+    rows = search_blocks(bars, lay, price, skip_bad).where(F.col("_rows") > int(every[-1]))
     names = ", ".join(f"`{k}` {rows.schema[k].dataType.simpleString()}" for k in keys)
 
-    def run(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
+    def run(key: tuple, pieces: pd.DataFrame) -> pd.DataFrame:
+        block = block_rows(pieces, key[-1] * lay.block_size, price)
+        size, more = divmod(int(pieces["_rows"].iloc[0]), parts)
+        ends = np.cumsum([size + 1] * more + [size] * (parts - more))
+        block["part"] = np.searchsorted(ends, block[RN], side="right")
         return span_growths(block, every, price, "part").drop(columns="hold").assign(**dict(zip(keys, key)))
 
     def add_up(key: tuple, found: pd.DataFrame) -> pd.DataFrame:

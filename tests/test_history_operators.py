@@ -15,8 +15,8 @@ from candlewick.operators.overfitting import chance_of_overfitting
 from candlewick.operators.quantiles import loss_limits, loss_summaries, rolling_quantiles, trailing_loss_limits
 from candlewick.operators.resampling import resampled_equity
 from candlewick.operators.returns import extremes, rolling_volatility
-from candlewick.operators.sweep import PARTS
-from candlewick.operators.walk_forward import span_growths, walk_forward
+from candlewick.operators.sweep import PARTS, exact_parts
+from candlewick.operators.walk_forward import exact_prices, span_growths, walk_forward
 
 BLOCKS = SeriesLayout(block_rows=700)
 
@@ -143,6 +143,40 @@ def test_overfitting_equals_all_splits_by_hand(spark):
     assert 0 < np.mean(overfit) < 1
 
 
+def test_overfitting_reads_its_bars_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(symbol):
+        read.add(1)
+        return symbol
+
+    bars = series(spark, 1000, 50 + F.sin("id"), 60).withColumn("symbol", F.udf(seen, "string").asNondeterministic()("symbol"))
+    assert chance_of_overfitting(bars, [3, 5, 9], SeriesLayout(block_rows=100), parts=4).count() == 1
+    assert read.value == 1000
+
+
+@pytest.mark.parametrize("search", [walk_forward, chance_of_overfitting])
+def test_searches_leave_out_copies_and_bad_prices(spark, search):
+    """Made-up bars with a hole of 100 days, in which every tenth time is a copy and some others have no usable price."""
+    good = series(spark, 9000, 50 * F.exp(F.sin(F.hash("id") % 1000) / 30), 600).withColumn("ts", F.expr("if(ts < '2024-02-10', ts, ts + interval 100 days)"))
+    bad = [good.where(f"minute(ts) = {m}").withColumns({"ts": F.expr("ts + interval 1 minute"), "close": F.lit(v).cast("double")})
+           for m, v in ((10, None), (20, "NaN"), (30, -1.0), (40, "Infinity"))]
+    messy = good.union(good.where("hash(ts) % 10 = 0"))
+    for rows in bad:
+        messy = messy.union(rows)
+    want, got = (sorted(search(b, [3, 7, 30, 200], BLOCKS, skip_bad=s).collect()) for b, s in ((good, False), (messy, True)))
+    assert got == want and want
+    with pytest.raises(Exception, match="price must be a number above 0"):
+        search(messy, [3, 7], BLOCKS).collect()
+
+
+def test_exact_prices_are_the_decimals_that_spark_reads(spark):
+    prices = np.concatenate([[0.1, 0.3, 1e-18, 4e-19, 1.5e-9, 0.9999999999999999, 123456.789, 1234567.891234567, 99999999999999.98, 2.0**40],
+                             np.exp(np.random.default_rng(3).uniform(-20, 20, 500)), np.arange(1, 500) / 100])
+    want = spark.createDataFrame(pd.DataFrame({"close": prices})).select(*exact_parts("close")).toPandas()
+    pd.testing.assert_frame_equal(pd.DataFrame(exact_prices(prices)), want)
+
+
 @pytest.mark.parametrize("rows", [13, 400])
 def test_resampled_quantiles_hold_their_share(spark, rows):
     bars = series(spark, rows, F.lit(1.0)).select("venue", "symbol", "ts", (F.sin(F.hash("ts") % 1000) / 50).alias("own"), F.lit(0.0).alias("none"))
